@@ -1,22 +1,50 @@
 """Ready-to-run jobs: each reads the feeds landed under ``root`` and returns a DataFrame.
 
-Every function here takes ``(spark, root)``; ``root`` is the folder holding one Parquet
-dataset per feed (``catalog_feed``, ``price_snapshots``, ...). The jobs are thin: they wire
-the feeds into the operators of ``pricemart.operators`` and the plans of ``pricemart.plans``.
+Every function takes ``(spark, root)``; ``root`` is the folder holding one Parquet dataset
+per feed (``catalog_feed``, ``price_snapshots``, ``search_responses``, ``price_responses``,
+``provider_responses``, ``ingest_runs``). Jobs that write (warehouse loads, CSV exports,
+rejects) do so under a fresh folder inside the session's checkpoint root, and return what
+they read back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from pricemart.operators import reports
-from pricemart.operators.star import StarModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricemart.operators import catalog, quality, reports, sketches, timeseries
+from pricemart.operators.dispatch import dispatch_runs
+from pricemart.operators.facts import (
+    load_days,
+    resolve_observations,
+    snapshot_observations,
+    unknown_sku_counts,
+)
+from pricemart.operators.families import connected_families, sku_name_edges
+from pricemart.operators.forecast import price_forecast as forecast_prices
+from pricemart.operators.forecast import stockout_forecast as forecast_stockouts
+from pricemart.operators.star import StarModel, StoredStar
+from pricemart.plans.export import export_reports
+from pricemart.plans.warehouse import Warehouse
+from pricemart.session import fresh_work_dir
+from pricemart.sources import feeds, payloads
+from pricemart.sources.catalog_csv import read_catalog_text, write_catalog_csv
+from pricemart.sources.observations import day_observations, failed_runs, run_observations
+
+FACT_OUTPUT = ["sku", "date_id", "price", "in_stock", "on_sale"]
 
 
 def _model(spark: SparkSession, root: str) -> StarModel:
     return StarModel.from_feeds(spark, root)
 
 
+# ---------------------------------------------------------------------------------------------
+# Reports over the lazily loaded star
+# ---------------------------------------------------------------------------------------------
+
+
 def price_wide(spark: SparkSession, root: str) -> DataFrame:
     return reports.price_wide(_model(spark, root))
 
@@ -95,3 +123,349 @@ def category_daily_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def brand_daily_availability(spark: SparkSession, root: str) -> DataFrame:
     return reports.brand_daily_availability(_model(spark, root))
+
+
+# ---------------------------------------------------------------------------------------------
+# Time series, sketches, families and forecasts
+# ---------------------------------------------------------------------------------------------
+
+
+def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.stockout_streaks(_model(spark, root).facts)
+
+
+def promo_episodes(spark: SparkSession, root: str) -> DataFrame:
+    model = _model(spark, root)
+    return timeseries.promo_episodes(model.facts, model.products)
+
+
+def price_change_events(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.price_change_events(_model(spark, root).facts)
+
+
+def price_ewma(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.price_ewma(_model(spark, root).facts)
+
+
+def observation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.observation_gaps(_model(spark, root).facts)
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_price_quantiles(_model(spark, root).wide)
+
+
+def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_products(feeds.price_snapshots(spark, root))
+
+
+def heavy_hitter_skus(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_hitter_skus(feeds.price_snapshots(spark, root))
+
+
+def sku_family_groups(spark: SparkSession, root: str) -> DataFrame:
+    accepted = _model(spark, root).dims.accepted
+    return connected_families(sku_name_edges(accepted))
+
+
+def price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast_prices(_model(spark, root).facts)
+
+
+def stockout_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast_stockouts(_model(spark, root).facts)
+
+
+def price_guardrails(spark: SparkSession, root: str, top_n: int = 20) -> DataFrame:
+    return reports.price_guardrails(_model(spark, root), top_n)
+
+
+# ---------------------------------------------------------------------------------------------
+# Quality and load views
+# ---------------------------------------------------------------------------------------------
+
+
+def resolve_sku(spark: SparkSession, root: str) -> DataFrame:
+    model = _model(spark, root)
+    return resolve_observations(feeds.price_snapshots(spark, root), model.products)
+
+
+def unknown_skus(spark: SparkSession, root: str) -> DataFrame:
+    model = _model(spark, root)
+    return unknown_sku_counts(feeds.price_snapshots(spark, root), model.products)
+
+
+def load_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return _model(spark, root).load.metrics
+
+
+def constraint_check(spark: SparkSession, root: str) -> DataFrame:
+    model = _model(spark, root)
+    return quality.constraint_check(model.dims, model.observations)
+
+
+def rejected_snapshot_days(spark: SparkSession, root: str) -> DataFrame:
+    model = _model(spark, root)
+    return quality.rejected_snapshot_days(feeds.price_snapshots(spark, root), model.products)
+
+
+def duplicate_observations(spark: SparkSession, root: str) -> DataFrame:
+    model = _model(spark, root)
+    return quality.duplicate_observations(feeds.price_snapshots(spark, root), model.products)
+
+
+def catalog_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.catalog_change_audit(feeds.catalog_feed(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrivals(feeds.price_snapshots(spark, root))
+
+
+def dim_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _model(spark, root).dims.row_counts()
+
+
+# ---------------------------------------------------------------------------------------------
+# Payloads and the catalog seeded from search
+# ---------------------------------------------------------------------------------------------
+
+
+def search_payload_scan(spark: SparkSession, root: str) -> DataFrame:
+    responses = feeds.search_responses(spark, root)
+    rejects = payloads.response_rejects(responses, "search")
+    rejects.write.mode("overwrite").parquet(fresh_work_dir(spark, "search-rejects"))
+    return payloads.search_hits(responses)
+
+
+def price_payload_normalize(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.price_observations(feeds.price_responses(spark, root))
+
+
+def provider_payload_normalize(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.provider_observations(feeds.provider_responses(spark, root))
+
+
+def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.payload_rejects(
+        feeds.search_responses(spark, root),
+        feeds.price_responses(spark, root),
+        feeds.provider_responses(spark, root),
+    )
+
+
+def _hits(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.search_hits(feeds.search_responses(spark, root))
+
+
+def catalog_top_per_term(spark: SparkSession, root: str, per_term: int = 20) -> DataFrame:
+    return catalog.top_per_term(_hits(spark, root), per_term).select(
+        "response_id", "term_seq", "pos", "sku", "sale_price", "price_rank"
+    )
+
+
+def catalog_valid_products(spark: SparkSession, root: str, per_term: int = 20) -> DataFrame:
+    kept = catalog.top_per_term(_hits(spark, root), per_term)
+    return catalog.valid_products(kept).select("response_id", "term_seq", "pos", "sku", "sale_price")
+
+
+def _kept_hits(spark: SparkSession, root: str, per_term: int = 20) -> DataFrame:
+    return catalog.dedup_sku(catalog.valid_products(catalog.top_per_term(_hits(spark, root), per_term)))
+
+
+def catalog_dedup_sku(spark: SparkSession, root: str) -> DataFrame:
+    return _kept_hits(spark, root).select("sku", "response_id", "term_seq", "pos")
+
+
+def catalog_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.with_hierarchy(_kept_hits(spark, root)).select("sku", "category", "subcategory")
+
+
+def catalog_defaults(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    stamp = as_of if as_of is not None else catalog.search_as_of(feeds.search_responses(spark, root))
+    return catalog.with_defaults(_kept_hits(spark, root), stamp).select(
+        "sku", "product_name", "brand", "list_price", "first_seen"
+    )
+
+
+def _seeded(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    responses = feeds.search_responses(spark, root)
+    stamp = as_of if as_of is not None else catalog.search_as_of(responses)
+    return catalog.seed_catalog(payloads.search_hits(responses), stamp)
+
+
+def catalog_seed_from_search(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    seeded = _seeded(spark, root, as_of).checkpoint()
+    write_catalog_csv(seeded, fresh_work_dir(spark, "catalog") + "/catalog.csv")
+    return seeded
+
+
+def catalog_csv_sink(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    path = fresh_work_dir(spark, "catalog") + "/catalog.csv"
+    write_catalog_csv(_seeded(spark, root, as_of), path)
+    return read_catalog_text(spark, path)
+
+
+def observation_source(spark: SparkSession, root: str) -> DataFrame:
+    runs = feeds.ingest_runs(spark, root)
+    failed_runs(runs).write.mode("overwrite").parquet(fresh_work_dir(spark, "failed-runs"))
+    return run_observations(
+        runs,
+        feeds.price_snapshots(spark, root),
+        feeds.price_responses(spark, root),
+        feeds.provider_responses(spark, root),
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# The on-disk warehouse
+# ---------------------------------------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+    wh = Warehouse(spark, fresh_work_dir(spark, purpose))
+    wh.create_tables()
+    wh.load_catalog(feeds.catalog_feed(spark, root), rejects_path=wh.path("catalog_rejects"))
+    return wh
+
+
+def warehouse_setup(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, root, "warehouse")
+    stored = StoredStar(wh.table("dim_product"), wh.table("dim_brand"), wh.table("dim_category"), wh.table("fact_price_history"))
+    return stored.product_attributes().join(
+        wh.table("dim_product").select("product_id", "first_seen", "is_active"), "product_id"
+    ).select(
+        "sku", "product_name", "brand_name", "category", "subcategory", "list_price", "first_seen", "is_active"
+    )
+
+
+def dim_brand_load(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, root, "dim-brand")
+    return wh.table("dim_brand").select("brand_name", "brand_id", "first_line_seq")
+
+
+def dim_category_load(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, root, "dim-category")
+    return wh.table("dim_category").select("category", "subcategory", "category_id", "first_line_seq")
+
+
+def dim_product_load(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, root, "dim-product")
+    return wh.table("dim_product").select(
+        "sku",
+        "product_id",
+        "product_name",
+        "brand_id",
+        "category_id",
+        "list_price",
+        "first_seen",
+        "is_active",
+        "first_line_seq",
+    )
+
+
+def dim_date_load(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, fresh_work_dir(spark, "dim-date"))
+    wh.create_tables()
+    days = (
+        feeds.price_snapshots(spark, root)
+        .select("date_id")
+        .unionByName(feeds.ingest_runs(spark, root).select(F.col("run_date").alias("date_id")))
+    )
+    wh.append_loaded(wh.table("fact_price_history").limit(0), days)
+    return wh.table("dim_date")
+
+
+def snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, root, "backfill")
+    wh.load_observations(snapshot_observations(feeds.price_snapshots(spark, root)))
+    return wh.facts_with_sku().select(*FACT_OUTPUT)
+
+
+def star_tables(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, root, "star")
+    wh.load_observations(snapshot_observations(feeds.price_snapshots(spark, root)))
+    return wh.row_counts()
+
+
+def fact_idempotent_append(
+    spark: SparkSession, root: str, first_cutoff: dt.datetime = dt.datetime(2026, 1, 1)
+) -> DataFrame:
+    """Two appends into one fact table: rows landed before ``first_cutoff`` (UTC), then all."""
+    wh = _warehouse(spark, root, "append")
+    snaps = feeds.price_snapshots(spark, root)
+    obs = snapshot_observations(snaps)
+    rejected = load_days(obs, wh.table("dim_product")).metrics.where(F.col("rejected")).select("date_id")
+    kept = snaps.join(rejected, "date_id", "left_anti")
+    cutoff = F.lit(first_cutoff.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+    wh.load_observations(snapshot_observations(kept.where(F.col("landed_at") < cutoff)))
+    wh.load_observations(snapshot_observations(kept))
+    return wh.facts_with_sku().select(*FACT_OUTPUT, F.col("price_obs_id").alias("snap_seq"))
+
+
+def daily_run_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, root, "dispatch")
+    runs = feeds.ingest_runs(spark, root)
+    run_obs = run_observations(
+        runs,
+        feeds.price_snapshots(spark, root),
+        feeds.price_responses(spark, root),
+        feeds.provider_responses(spark, root),
+    )
+    result = dispatch_runs(runs, run_obs, wh.table("dim_product"), wh.table("fact_price_history"))
+    outcomes = result.outcomes.checkpoint()
+    wh.append_loaded(result.facts, result.loaded_dates)
+    return outcomes
+
+
+def daily_snapshot_load_for(
+    spark: SparkSession, root: str, wh: Warehouse, run_date: dt.date, mode: str | None
+) -> DataFrame:
+    """Load one day from the source ``mode`` names into ``wh``; one row of counts."""
+    obs = day_observations(
+        mode,
+        run_date,
+        feeds.price_snapshots(spark, root),
+        feeds.price_responses(spark, root),
+        feeds.provider_responses(spark, root),
+    )
+    day = spark.range(1).select(F.lit(run_date).cast("date").alias("run_date"))
+    if obs is None:
+        return day.select(
+            "run_date",
+            F.lit("failed").alias("outcome"),
+            *[F.lit(0).cast("bigint").alias(c) for c in ("inserted", "skipped", "duplicates")],
+        )
+    obs = obs.checkpoint()
+    metrics = wh.load_observations(obs, run_dates=day.select(F.col("run_date").alias("date_id")))
+    totals = metrics.agg(
+        F.coalesce(F.sum("inserted"), F.lit(0)).cast("bigint").alias("inserted"),
+        F.coalesce(F.sum("skipped"), F.lit(0)).cast("bigint").alias("skipped"),
+        F.coalesce(F.sum("duplicates"), F.lit(0)).cast("bigint").alias("duplicates"),
+        F.coalesce(F.max("rejected"), F.lit(False)).alias("rejected"),
+    )
+    return totals.select(
+        F.lit(run_date).cast("date").alias("run_date"),
+        F.when(F.col("rejected"), "rejected").otherwise("loaded").alias("outcome"),
+        "inserted",
+        "skipped",
+        "duplicates",
+    )
+
+
+def daily_snapshot_load(
+    spark: SparkSession, root: str, run_date: dt.date | None = None, mode: str = "simulate"
+) -> DataFrame:
+    """The scheduled daily entry point: load ``run_date`` (default: the latest observed day)."""
+    wh = _warehouse(spark, root, "daily")
+    if run_date is None:
+        run_date = feeds.price_snapshots(spark, root).agg(F.max("date_id")).first()[0]
+    return daily_snapshot_load_for(spark, root, wh, run_date, mode)
+
+
+def analysis_export(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, root, "export")
+    wh.load_observations(snapshot_observations(feeds.price_snapshots(spark, root)))
+    stored = StoredStar(wh.table("dim_product"), wh.table("dim_brand"), wh.table("dim_category"), wh.table("fact_price_history"))
+    result = export_reports(spark, stored, wh.path("exports"))
+    return result.files

@@ -500,3 +500,41 @@ def brand_daily_availability(model: StarModel) -> DataFrame:
         F.col("n_out").cast("bigint").alias("n_out"),
         percent(F.col("n_out"), F.col("n"), 2, HALF_EVEN).alias("pct_out_of_stock"),
     )
+
+
+def price_guardrails(model: StarModel, top_n: int = 20, width: float = 2.0) -> DataFrame:
+    """Price floors and ceilings for the ``top_n`` most volatile SKUs.
+
+    The band is the SKU's mean price plus or minus ``width`` sample standard deviations (the
+    floor never below zero), rounded half to even to cents; the counts say how many of its
+    facts fell outside it, so the band can be judged against the history it came from.
+    """
+    vol = price_volatility(model).where(F.col("volatility_pct").isNotNull())
+    top = vol.orderBy(F.col("volatility_pct").desc(), F.col("sku").asc()).limit(top_n)
+    band = top.select(
+        "sku",
+        "product_name",
+        "volatility_pct",
+        "mean",
+        "std",
+        F.bround(F.greatest(F.col("mean") - F.lit(width) * F.col("std"), F.lit(0.0)), 2).alias("floor_price"),
+        F.bround(F.col("mean") + F.lit(width) * F.col("std"), 2).alias("ceiling_price"),
+    )
+    facts = model.facts.join(band.select("sku", "floor_price", "ceiling_price"), "sku", "left_semi")
+    priced = facts.join(band.select("sku", "floor_price", "ceiling_price"), "sku")
+    counts = priced.groupBy("sku").agg(
+        F.count_if(F.col("price").cast("double") < F.col("floor_price")).cast("bigint").alias("n_below_floor"),
+        F.count_if(F.col("price").cast("double") > F.col("ceiling_price")).cast("bigint").alias("n_above_ceiling"),
+        F.count("*").cast("bigint").alias("n_obs"),
+    )
+    return band.join(counts, "sku").select(
+        "sku",
+        "product_name",
+        "volatility_pct",
+        "mean",
+        "floor_price",
+        "ceiling_price",
+        "n_obs",
+        "n_below_floor",
+        "n_above_ceiling",
+    ).orderBy(F.col("volatility_pct").desc(), "sku")

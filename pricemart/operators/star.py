@@ -93,3 +93,52 @@ class StarModel:
         """Every fact joined to its product, brand and category (the analysts' wide table)."""
         attrs = self.product_attributes().drop("sku", "brand_id", "category_id")
         return self.facts.join(attrs, "product_id", "inner").select(*WIDE_COLUMNS)
+
+
+class StoredStar(StarModel):
+    """The same interface over star tables already loaded (e.g. read back from disk)."""
+
+    def __init__(
+        self,
+        products: DataFrame,
+        brands: DataFrame,
+        categories: DataFrame,
+        facts: DataFrame,
+    ):
+        self._products = products
+        self._brands = brands
+        self._categories = categories
+        self._facts = facts
+
+    @property
+    def products(self) -> DataFrame:
+        return self._products
+
+    @property
+    def brands(self) -> DataFrame:
+        return self._brands
+
+    @property
+    def categories(self) -> DataFrame:
+        return self._categories
+
+    @property
+    def facts(self) -> DataFrame:
+        return self._facts.join(self._products.select("product_id", "sku"), "product_id")
+
+    def product_attributes(self) -> DataFrame:
+        return (
+            self._products.join(self._brands.select("brand_id", "brand_name"), "brand_id")
+            .join(self._categories.select("category_id", "category", "subcategory"), "category_id")
+            .select(
+                "product_id",
+                "sku",
+                "product_name",
+                "list_price",
+                "brand_id",
+                "brand_name",
+                "category_id",
+                "category",
+                "subcategory",
+            )
+        )
