@@ -209,7 +209,8 @@ def _volatility_stats(facts: DataFrame) -> DataFrame:
         F.col("n") > 1,
         numer.cast("double") / (F.col("n").cast("double") * (F.col("n") - 1).cast("double")),
     )
-    std = F.sqrt(F.greatest(variance, F.lit(0.0))) / F.lit(100.0)
+    # greatest() skips nulls, so keep the single-fact case null explicitly.
+    std = F.when(variance.isNotNull(), F.sqrt(F.greatest(variance, F.lit(0.0))) / F.lit(100.0))
     mean = exact_mean(F.col("s1"), F.col("n"))
     return stats.select(
         "product_id",
