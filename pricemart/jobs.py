@@ -136,7 +136,7 @@ def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def promo_episodes(spark: SparkSession, root: str) -> DataFrame:
     model = _model(spark, root)
-    return timeseries.promo_episodes(model.facts, model.products)
+    return timeseries.promo_episodes(model.facts, model.product_attributes())
 
 
 def price_change_events(spark: SparkSession, root: str) -> DataFrame:
@@ -187,12 +187,12 @@ def price_guardrails(spark: SparkSession, root: str, top_n: int = 20) -> DataFra
 
 def resolve_sku(spark: SparkSession, root: str) -> DataFrame:
     model = _model(spark, root)
-    return resolve_observations(feeds.price_snapshots(spark, root), model.products)
+    return resolve_observations(feeds.price_snapshots(spark, root), model.product_attributes())
 
 
 def unknown_skus(spark: SparkSession, root: str) -> DataFrame:
     model = _model(spark, root)
-    return unknown_sku_counts(feeds.price_snapshots(spark, root), model.products)
+    return unknown_sku_counts(feeds.price_snapshots(spark, root), model.product_attributes())
 
 
 def load_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -206,12 +206,12 @@ def constraint_check(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_snapshot_days(spark: SparkSession, root: str) -> DataFrame:
     model = _model(spark, root)
-    return quality.rejected_snapshot_days(feeds.price_snapshots(spark, root), model.products)
+    return quality.rejected_snapshot_days(feeds.price_snapshots(spark, root), model.product_attributes())
 
 
 def duplicate_observations(spark: SparkSession, root: str) -> DataFrame:
     model = _model(spark, root)
-    return quality.duplicate_observations(feeds.price_snapshots(spark, root), model.products)
+    return quality.duplicate_observations(feeds.price_snapshots(spark, root), model.product_attributes())
 
 
 def catalog_change_audit(spark: SparkSession, root: str) -> DataFrame:

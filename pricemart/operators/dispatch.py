@@ -61,9 +61,11 @@ def dispatch_runs(
         candidates = candidates.join(
             existing_facts.select("product_id", "date_id"), ["product_id", "date_id"], "left_anti"
         )
+    run = F.col("run_id")
     winners = candidates.groupBy("product_id", "date_id").agg(
-        F.min(F.struct("run_id", "sku", "first")).alias("w")
-    ).select("product_id", "date_id", "w.run_id", "w.sku", "w.first")
+        F.min(run).alias("run_id"),
+        *[F.min_by(c, run).alias(c) for c in ("sku", "seq", "price", "in_stock", "on_sale")],
+    )
     inserted = winners.groupBy("run_id").agg(F.count("*").alias("inserted"))
 
     is_loaded = F.col("outcome") == "loaded"

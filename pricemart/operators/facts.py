@@ -35,12 +35,18 @@ def observation_digest(observations: DataFrame, batch_keys: tuple[str, ...] = ()
     """One row per (batch keys, sku, date_id).
 
     ``n_rows`` counts observations (replays included), ``n_null_price`` those without a price,
-    and ``first`` is the struct (seq, price, in_stock, on_sale) of the earliest arrival.
+    and ``seq``, ``price``, ``in_stock``, ``on_sale`` are those of the earliest arrival. Every
+    buffer is fixed-width (``min_by`` per attribute), so this runs as a hash aggregate with a
+    map-side partial step.
     """
+    seq = F.col("seq")
     return observations.groupBy(*batch_keys, "sku", "date_id").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("price").isNull()).alias("n_null_price"),
-        F.min(F.struct("seq", "price", "in_stock", "on_sale")).alias("first"),
+        F.min(seq).alias("seq"),
+        F.min_by("price", seq).alias("price"),
+        F.min_by("in_stock", seq).alias("in_stock"),
+        F.min_by("on_sale", seq).alias("on_sale"),
     )
 
 
@@ -52,13 +58,13 @@ def resolve_digest(digest: DataFrame, products: DataFrame) -> DataFrame:
 def fact_rows(resolved: DataFrame) -> DataFrame:
     """Fact columns from resolved digest rows."""
     return resolved.select(
-        F.col("first.seq").alias("price_obs_id"),
+        F.col("seq").alias("price_obs_id"),
         "product_id",
         "sku",
         "date_id",
-        F.col("first.price").alias("price"),
-        F.coalesce(F.col("first.in_stock"), F.lit(False)).alias("in_stock"),
-        F.coalesce(F.col("first.on_sale"), F.lit(False)).alias("on_sale"),
+        "price",
+        F.coalesce(F.col("in_stock"), F.lit(False)).alias("in_stock"),
+        F.coalesce(F.col("on_sale"), F.lit(False)).alias("on_sale"),
     )
 
 

@@ -473,11 +473,11 @@ def latest_price_per_product(model: StarModel) -> DataFrame:
 
 def category_daily_trend(model: StarModel) -> DataFrame:
     """Per (category, subcategory, day): n_obs, mean price and shares, 2 dp half to even."""
-    keyed = model.facts.join(model.products.select("product_id", "category_id"), "product_id")
-    sums = keyed.groupBy("category_id", "date_id").agg(*_sums())
-    return sums.join(
-        model.categories.select("category_id", "category", "subcategory"), "category_id"
-    ).select(
+    keyed = model.facts.join(
+        model.product_attributes().select("product_id", "category", "subcategory"), "product_id"
+    )
+    sums = keyed.groupBy("category", "subcategory", "date_id").agg(*_sums())
+    return sums.select(
         "category",
         "subcategory",
         "date_id",
@@ -490,11 +490,13 @@ def category_daily_trend(model: StarModel) -> DataFrame:
 
 def brand_daily_availability(model: StarModel) -> DataFrame:
     """Per (brand, day): observations, how many were out of stock, and the percentage."""
-    keyed = model.facts.join(model.products.select("product_id", "brand_id"), "product_id")
-    sums = keyed.groupBy("brand_id", "date_id").agg(
+    keyed = model.facts.join(
+        model.product_attributes().select("product_id", "brand_name"), "product_id"
+    )
+    sums = keyed.groupBy("brand_name", "date_id").agg(
         F.count("*").alias("n"), F.count_if(~F.col("in_stock")).alias("n_out")
     )
-    return sums.join(model.brands.select("brand_id", "brand_name"), "brand_id").select(
+    return sums.select(
         "brand_name",
         "date_id",
         F.col("n").cast("bigint").alias("n_obs"),

@@ -36,6 +36,7 @@ class StarModel:
     def __init__(self, catalog_lines: DataFrame, observations: DataFrame):
         self.catalog_lines = catalog_lines
         self.observations = observations
+        self._attributes: DataFrame | None = None
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, root: str) -> "StarModel":
@@ -63,7 +64,7 @@ class StarModel:
 
     @cached_property
     def load(self) -> DayLoad:
-        return load_days(self.observations, self.products)
+        return load_days(self.observations, self.product_attributes())
 
     @property
     def facts(self) -> DataFrame:
@@ -75,7 +76,16 @@ class StarModel:
         return date_rows(self.load.loaded_days)
 
     def product_attributes(self) -> DataFrame:
-        """product_id with sku, name, list price, brand and category text."""
+        """product_id with sku, name, list price, brand and category text.
+
+        Derived from the catalog once and checkpointed: every report joins it, and without
+        the checkpoint each join would re-derive the dimensions from the catalog lines.
+        """
+        if self._attributes is None:
+            self._attributes = self._attribute_view().checkpoint()
+        return self._attributes
+
+    def _attribute_view(self) -> DataFrame:
         return self.dims.product_view().select(
             "product_id",
             "sku",
@@ -109,6 +119,7 @@ class StoredStar(StarModel):
         self._brands = brands
         self._categories = categories
         self._facts = facts
+        self._attributes = None
 
     @property
     def products(self) -> DataFrame:
@@ -124,9 +135,9 @@ class StoredStar(StarModel):
 
     @property
     def facts(self) -> DataFrame:
-        return self._facts.join(self._products.select("product_id", "sku"), "product_id")
+        return self._facts.join(self.product_attributes().select("product_id", "sku"), "product_id")
 
-    def product_attributes(self) -> DataFrame:
+    def _attribute_view(self) -> DataFrame:
         return (
             self._products.join(self._brands.select("brand_id", "brand_name"), "brand_id")
             .join(self._categories.select("category_id", "category", "subcategory"), "category_id")
