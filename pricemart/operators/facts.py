@@ -92,7 +92,17 @@ def load_days(
     ``observations`` has the common shape (seq, sku, date_id, price, in_stock, on_sale);
     ``existing_facts`` needs (product_id, date_id). Existing keys count as duplicates.
     """
-    tagged = resolve_digest(observation_digest(observations), products)
+    keys = products.select("sku", "product_id")
+    tagged = resolve_digest(observation_digest(observations), keys)
+    # Rejected days come from the rows without a price only: a filter Parquet can push
+    # down, so deciding rejection never needs a second full pass over the feed.
+    bad_days = (
+        observations.where(F.col("price").isNull())
+        .join(keys.select("sku"), "sku", "left_semi")
+        .select("date_id")
+        .distinct()
+        .withColumn("rejected", F.lit(True))
+    )
     if existing_facts is not None:
         batch_days = tagged.select("date_id").distinct()
         known = (
@@ -109,20 +119,20 @@ def load_days(
         F.coalesce(F.sum(F.when(~resolved, F.col("n_rows"))), F.lit(0)).alias("skipped"),
         F.coalesce(F.sum(F.when(resolved, F.col("n_rows"))), F.lit(0)).alias("_resolved_rows"),
         F.count_if(fresh).alias("_fresh"),
-        F.coalesce(F.max(resolved & (F.col("n_null_price") > 0)), F.lit(False)).alias("rejected"),
-    )
+    ).join(bad_days, "date_id", "left")
+    rejected = F.coalesce(F.col("rejected"), F.lit(False))
     metrics = days.select(
         "date_id",
-        F.when(F.col("rejected"), F.lit(0)).otherwise(F.col("_fresh")).cast("bigint").alias("inserted"),
+        F.when(rejected, F.lit(0)).otherwise(F.col("_fresh")).cast("bigint").alias("inserted"),
         F.col("skipped").cast("bigint").alias("skipped"),
-        F.when(F.col("rejected"), F.lit(0))
+        F.when(rejected, F.lit(0))
         .otherwise(F.col("_resolved_rows") - F.col("_fresh"))
         .cast("bigint")
         .alias("duplicates"),
-        "rejected",
+        rejected.alias("rejected"),
     )
-    loaded_days = days.filter(~F.col("rejected")).select("date_id")
-    facts = fact_rows(tagged.filter(fresh).join(loaded_days, "date_id", "left_semi"))
+    loaded_days = metrics.where(~F.col("rejected")).select("date_id")
+    facts = fact_rows(tagged.where(fresh).join(bad_days.select("date_id"), "date_id", "left_anti"))
     return DayLoad(facts=facts, metrics=metrics, loaded_days=loaded_days)
 
 

@@ -116,7 +116,7 @@ class Warehouse:
         load: DayLoad = load_days(observations, self.table("dim_product"), self.table("fact_price_history"))
         facts = load.facts.checkpoint()
         metrics = load.metrics.checkpoint()
-        days = load.loaded_days
+        days = metrics.where(~F.col("rejected")).select("date_id")
         if run_dates is not None:
             rejected = metrics.where(F.col("rejected")).select("date_id")
             days = days.unionByName(run_dates.select("date_id").join(rejected, "date_id", "left_anti"))
