@@ -46,82 +46,102 @@ def _model(spark: SparkSession, root: str) -> StarModel:
 
 
 def price_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact joined to its product, brand and category: the analysts' wide table."""
     return reports.price_wide(_model(spark, root))
 
 
 def history_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How many facts were loaded, how many products they cover and how many days they span."""
     return reports.history_summary(_model(spark, root))
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Every product observed on the latest loaded day, by category and price."""
     return reports.latest_snapshot(_model(spark, root))
 
 
 def price_movers(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 products whose price moved most between their first and last observed day."""
     return reports.price_movers(_model(spark, root))
 
 
 def category_price_promo(spark: SparkSession, root: str) -> DataFrame:
+    """Per category pair: products, mean observed price and share of observations on sale."""
     return reports.category_price_promo(_model(spark, root))
 
 
 def brand_stockout(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand: share of observations out of stock and the number of observations."""
     return reports.brand_stockout(_model(spark, root))
 
 
 def daily_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, from the fact table alone: mean price and share on sale (half away from zero)."""
     return reports.daily_price_trend(_model(spark, root))
 
 
 def price_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Per SKU: mean, sample std, min, max and coefficient of variation of price levels."""
     return reports.price_volatility(_model(spark, root))
 
 
 def promo_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Per category pair: percent of observations on sale, half to even (BI export)."""
     return reports.promo_intensity(_model(spark, root))
 
 
 def stockout_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand: percent of observations out of stock, half to even (BI export)."""
     return reports.stockout_by_brand(_model(spark, root))
 
 
 def price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per day from the wide table: mean price and percent on sale, 2 dp half to even."""
     return reports.price_trend(_model(spark, root))
 
 
 def report_highlights(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_highlights(_model(spark, root))
+    """The printed highlights: top volatile SKUs, promoted pairs, stock-out brands, trend ends."""
+    return reports.report_highlights(_model(spark, root).materialise_facts())
 
 
 def price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Overall price drift: percent change of mean price between the first and last day."""
     return reports.price_drift(_model(spark, root))
 
 
 def promo_vs_catalog_average(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair's share on sale beside the whole catalog's share, and the excess."""
     return reports.promo_vs_catalog_average(_model(spark, root))
 
 
 def repeated_stockout_skus(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs out of stock on at least three observed days, for replenishment review."""
     return reports.repeated_stockout_skus(_model(spark, root))
 
 
 def volatile_promoted_subcategories(spark: SparkSession, root: str) -> DataFrame:
-    return reports.volatile_promoted_subcategories(_model(spark, root))
+    """Per pair: mean SKU volatility beside the promotion share."""
+    return reports.volatile_promoted_subcategories(_model(spark, root).materialise_facts())
 
 
 def price_floor_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Facts priced below 80% of the product's list price."""
     return reports.price_floor_breaches(_model(spark, root))
 
 
 def latest_price_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's own latest fact and how many days it trails the latest day."""
     return reports.latest_price_per_product(_model(spark, root))
 
 
 def category_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair and day: mean price, share on sale and share out of stock."""
     return reports.category_daily_trend(_model(spark, root))
 
 
 def brand_daily_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand and day: observations, out-of-stock observations and their percentage."""
     return reports.brand_daily_availability(_model(spark, root))
 
 
@@ -131,53 +151,65 @@ def brand_daily_availability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's runs of consecutive days out of stock."""
     return timeseries.stockout_streaks(_model(spark, root).facts)
 
 
 def promo_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's runs of consecutive days on sale, with the deepest cut of the run."""
     model = _model(spark, root)
     return timeseries.promo_episodes(model.facts, model.product_attributes())
 
 
 def price_change_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every price change of a product against its previous fact."""
     return timeseries.price_change_events(_model(spark, root).facts)
 
 
 def price_ewma(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's price series smoothed with an exponentially weighted mean (alpha 0.3)."""
     return timeseries.price_ewma(_model(spark, root).facts)
 
 
 def observation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: days without a fact between its first and last fact, and the longest gap."""
     return timeseries.observation_gaps(_model(spark, root).facts)
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per category pair: approximate median, 90th and 99th percentile of price."""
     return sketches.approx_price_quantiles(_model(spark, root).wide)
 
 
 def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: rows and an HLL++ estimate of distinct SKU texts."""
     return sketches.approx_distinct_products(feeds.price_snapshots(spark, root))
 
 
 def heavy_hitter_skus(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs holding at least 1% of the feed's rows, with their counts and shares."""
     return sketches.heavy_hitter_skus(feeds.price_snapshots(spark, root))
 
 
 def sku_family_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs connected through shared product names (connected components)."""
     accepted = _model(spark, root).dims.accepted
     return connected_families(sku_name_edges(accepted))
 
 
 def price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day price forecasts for the last quarter, learned from earlier days only."""
     return forecast_prices(_model(spark, root).facts)
 
 
 def stockout_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Stock-out probabilities for the last quarter, learned from earlier days only."""
     return forecast_stockouts(_model(spark, root).facts)
 
 
 def price_guardrails(spark: SparkSession, root: str, top_n: int = 20) -> DataFrame:
-    return reports.price_guardrails(_model(spark, root), top_n)
+    """Price floors and ceilings for the most volatile SKUs."""
+    return reports.price_guardrails(_model(spark, root).materialise_facts(), top_n)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -186,43 +218,52 @@ def price_guardrails(spark: SparkSession, root: str, top_n: int = 20) -> DataFra
 
 
 def resolve_sku(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows mapped to their catalogued product (exact SKU text)."""
     model = _model(spark, root)
     return resolve_observations(feeds.price_snapshots(spark, root), model.product_attributes())
 
 
 def unknown_skus(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: rows skipped because their SKU is not catalogued, and distinct such SKUs."""
     model = _model(spark, root)
     return unknown_sku_counts(feeds.price_snapshots(spark, root), model.product_attributes())
 
 
 def load_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of the feed: inserted, skipped, duplicate counts and whether the day was rejected."""
     return _model(spark, root).load.metrics
 
 
 def constraint_check(spark: SparkSession, root: str) -> DataFrame:
+    """NOT NULL, UNIQUE and foreign-key violations of a candidate load."""
     model = _model(spark, root)
     return quality.constraint_check(model.dims, model.observations)
 
 
 def rejected_snapshot_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days rejected whole because a catalogued SKU came without a price."""
     model = _model(spark, root)
     return quality.rejected_snapshot_days(feeds.price_snapshots(spark, root), model.product_attributes())
 
 
 def duplicate_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Product-days with more than one observation, and which one is kept."""
     model = _model(spark, root)
     return quality.duplicate_observations(feeds.price_snapshots(spark, root), model.product_attributes())
 
 
 def catalog_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog re-listings whose attributes differ from the loaded product."""
     return quality.catalog_change_audit(feeds.catalog_feed(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: observations that landed two or more days late."""
     return quality.late_arrivals(feeds.price_snapshots(spark, root))
 
 
 def dim_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the brand, category and product dimensions."""
     return _model(spark, root).dims.row_counts()
 
 
@@ -232,6 +273,7 @@ def dim_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_payload_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Search responses flattened to one row per product hit; failures go to a rejects folder."""
     responses = feeds.search_responses(spark, root)
     rejects = payloads.response_rejects(responses, "search")
     rejects.write.mode("overwrite").parquet(fresh_work_dir(spark, "search-rejects"))
@@ -239,14 +281,17 @@ def search_payload_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_payload_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Retailer price responses as observations from each response's first product."""
     return payloads.price_observations(feeds.price_responses(spark, root))
 
 
 def provider_payload_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Generic-provider responses as observations of the common shape."""
     return payloads.provider_observations(feeds.provider_responses(spark, root))
 
 
 def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed response that yields no row, with the reason."""
     return payloads.payload_rejects(
         feeds.search_responses(spark, root),
         feeds.price_responses(spark, root),
@@ -259,12 +304,14 @@ def _hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_top_per_term(spark: SparkSession, root: str, per_term: int = 20) -> DataFrame:
+    """The 20 highest-priced hits of each search request."""
     return catalog.top_per_term(_hits(spark, root), per_term).select(
         "response_id", "term_seq", "pos", "sku", "sale_price", "price_rank"
     )
 
 
 def catalog_valid_products(spark: SparkSession, root: str, per_term: int = 20) -> DataFrame:
+    """Top hits with a usable SKU and a nonzero sale price."""
     kept = catalog.top_per_term(_hits(spark, root), per_term)
     return catalog.valid_products(kept).select("response_id", "term_seq", "pos", "sku", "sale_price")
 
@@ -274,14 +321,17 @@ def _kept_hits(spark: SparkSession, root: str, per_term: int = 20) -> DataFrame:
 
 
 def catalog_dedup_sku(spark: SparkSession, root: str) -> DataFrame:
+    """Each SKU's first valid hit in search order, then page order."""
     return _kept_hits(spark, root).select("sku", "response_id", "term_seq", "pos")
 
 
 def catalog_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Category and subcategory of each kept hit from its category path."""
     return catalog.with_hierarchy(_kept_hits(spark, root)).select("sku", "category", "subcategory")
 
 
 def catalog_defaults(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Name, brand, list price and first-seen stamp of each kept hit."""
     stamp = as_of if as_of is not None else catalog.search_as_of(feeds.search_responses(spark, root))
     return catalog.with_defaults(_kept_hits(spark, root), stamp).select(
         "sku", "product_name", "brand", "list_price", "first_seen"
@@ -295,18 +345,21 @@ def _seeded(spark: SparkSession, root: str, as_of: dt.date | None = None) -> Dat
 
 
 def catalog_seed_from_search(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The seven-column catalog seeded from search responses, also written as CSV."""
     seeded = _seeded(spark, root, as_of).checkpoint()
     write_catalog_csv(seeded, fresh_work_dir(spark, "catalog") + "/catalog.csv")
     return seeded
 
 
 def catalog_csv_sink(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The seeded catalog written as one CSV file and read back as text."""
     path = fresh_work_dir(spark, "catalog") + "/catalog.csv"
     write_catalog_csv(_seeded(spark, root, as_of), path)
     return read_catalog_text(spark, path)
 
 
 def observation_source(spark: SparkSession, root: str) -> DataFrame:
+    """Each requested run's observations from the source its mode names."""
     runs = feeds.ingest_runs(spark, root)
     failed_runs(runs).write.mode("overwrite").parquet(fresh_work_dir(spark, "failed-runs"))
     return run_observations(
@@ -330,6 +383,7 @@ def _warehouse(spark: SparkSession, root: str, purpose: str) -> Warehouse:
 
 
 def warehouse_setup(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog feed loaded into the on-disk dimensions; every product with its brand and category."""
     wh = _warehouse(spark, root, "warehouse")
     stored = StoredStar(wh.table("dim_product"), wh.table("dim_brand"), wh.table("dim_category"), wh.table("fact_price_history"))
     return stored.product_attributes().join(
@@ -340,16 +394,19 @@ def warehouse_setup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_brand_load(spark: SparkSession, root: str) -> DataFrame:
+    """The brand dimension after an insert-only catalog load."""
     wh = _warehouse(spark, root, "dim-brand")
     return wh.table("dim_brand").select("brand_name", "brand_id", "first_line_seq")
 
 
 def dim_category_load(spark: SparkSession, root: str) -> DataFrame:
+    """The category dimension after an insert-only catalog load."""
     wh = _warehouse(spark, root, "dim-category")
     return wh.table("dim_category").select("category", "subcategory", "category_id", "first_line_seq")
 
 
 def dim_product_load(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension after an insert-only catalog load."""
     wh = _warehouse(spark, root, "dim-product")
     return wh.table("dim_product").select(
         "sku",
@@ -365,6 +422,7 @@ def dim_product_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date_load(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar rows for every observed day and every requested run date."""
     wh = Warehouse(spark, fresh_work_dir(spark, "dim-date"))
     wh.create_tables()
     days = (
@@ -377,12 +435,14 @@ def dim_date_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Every day of the snapshot feed loaded into an empty on-disk warehouse; the facts."""
     wh = _warehouse(spark, root, "backfill")
     wh.load_observations(snapshot_observations(feeds.price_snapshots(spark, root)))
     return wh.facts_with_sku().select(*FACT_OUTPUT)
 
 
 def star_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the five star tables after creating and filling them on disk."""
     wh = _warehouse(spark, root, "star")
     wh.load_observations(snapshot_observations(feeds.price_snapshots(spark, root)))
     return wh.row_counts()
@@ -404,6 +464,7 @@ def fact_idempotent_append(
 
 
 def daily_run_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    """The requested runs executed in order; each run's outcome and counts."""
     wh = _warehouse(spark, root, "dispatch")
     runs = feeds.ingest_runs(spark, root)
     run_obs = run_observations(
@@ -464,6 +525,7 @@ def daily_snapshot_load(
 
 
 def analysis_export(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table and four BI reports written as CSV exports; what each file holds."""
     wh = _warehouse(spark, root, "export")
     wh.load_observations(snapshot_observations(feeds.price_snapshots(spark, root)))
     stored = StoredStar(wh.table("dim_product"), wh.table("dim_brand"), wh.table("dim_category"), wh.table("fact_price_history"))

@@ -49,15 +49,16 @@ def valid_products(hits: DataFrame) -> DataFrame:
 
 
 def dedup_sku(hits: DataFrame) -> DataFrame:
-    """Each SKU's first hit by (term_seq, pos): a partial-aggregated min, safe for hot SKUs."""
-    first = hits.groupBy("sku").agg(F.min(F.struct("term_seq", "pos", "response_id")).alias("k"))
-    keys = first.select(
-        "sku",
-        F.col("k.term_seq").alias("term_seq"),
-        F.col("k.pos").alias("pos"),
-        F.col("k.response_id").alias("response_id"),
+    """Each SKU's first hit by (term_seq, pos).
+
+    A rank-1 filter over a per-SKU window: Spark applies the limit on both sides of the
+    shuffle (WindowGroupLimit), so a SKU that recurs under every search term still sends at
+    most one hit per task across the network, and the parsed hits are read once.
+    """
+    w = Window.partitionBy("sku").orderBy(F.col("term_seq").asc(), F.col("pos").asc())
+    return hits.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop(
+        "_first"
     )
-    return hits.join(keys, ["sku", "term_seq", "pos", "response_id"], "inner")
 
 
 def hierarchy(category_names: Column, term: Column, default: str = DEFAULT_CATEGORY) -> tuple[Column, Column]:

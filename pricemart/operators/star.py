@@ -37,6 +37,7 @@ class StarModel:
         self.catalog_lines = catalog_lines
         self.observations = observations
         self._attributes: DataFrame | None = None
+        self._facts_materialised: DataFrame | None = None
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, root: str) -> "StarModel":
@@ -69,8 +70,19 @@ class StarModel:
     @property
     def facts(self) -> DataFrame:
         """price_obs_id, product_id, sku, date_id, price, in_stock, on_sale."""
+        if self._facts_materialised is not None:
+            return self._facts_materialised
         return self.load.facts
 
+    def materialise_facts(self) -> "StarModel":
+        """Checkpoint the facts once, for jobs that feed several reports from them.
+
+        The facts are at most one row per product and day, far smaller than a feed with
+        replays and intra-day polling, so reading them back beats re-deriving them per report.
+        """
+        self._facts_materialised = self.load.facts.checkpoint()
+        return self
+
     @property
     def dates(self) -> DataFrame:
         return date_rows(self.load.loaded_days)
