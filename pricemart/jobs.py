@@ -28,7 +28,7 @@ from pricemart.operators.forecast import stockout_forecast as forecast_stockouts
 from pricemart.operators.star import StarModel, StoredStar
 from pricemart.plans.export import export_reports
 from pricemart.plans.warehouse import Warehouse
-from pricemart.session import fresh_work_dir
+from pricemart.session import fresh_work_dir, materialise
 from pricemart.sources import feeds, payloads
 from pricemart.sources.catalog_csv import read_catalog_text, write_catalog_csv
 from pricemart.sources.observations import day_observations, failed_runs, run_observations
@@ -346,7 +346,7 @@ def _seeded(spark: SparkSession, root: str, as_of: dt.date | None = None) -> Dat
 
 def catalog_seed_from_search(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """The seven-column catalog seeded from search responses, also written as CSV."""
-    seeded = _seeded(spark, root, as_of).checkpoint()
+    seeded = materialise(_seeded(spark, root, as_of))
     write_catalog_csv(seeded, fresh_work_dir(spark, "catalog") + "/catalog.csv")
     return seeded
 
@@ -474,7 +474,7 @@ def daily_run_dispatch(spark: SparkSession, root: str) -> DataFrame:
         feeds.provider_responses(spark, root),
     )
     result = dispatch_runs(runs, run_obs, wh.table("dim_product"), wh.table("fact_price_history"))
-    outcomes = result.outcomes.checkpoint()
+    outcomes = materialise(result.outcomes)
     wh.append_loaded(result.facts, result.loaded_dates)
     return outcomes
 
@@ -497,7 +497,7 @@ def daily_snapshot_load_for(
             F.lit("failed").alias("outcome"),
             *[F.lit(0).cast("bigint").alias(c) for c in ("inserted", "skipped", "duplicates")],
         )
-    obs = obs.checkpoint()
+    obs = materialise(obs)
     metrics = wh.load_observations(obs, run_dates=day.select(F.col("run_date").alias("date_id")))
     totals = metrics.agg(
         F.coalesce(F.sum("inserted"), F.lit(0)).cast("bigint").alias("inserted"),

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricemart.session import materialise
 from pricemart.operators.dimensions import CatalogDimensions
 from pricemart.operators.facts import DayLoad, date_rows, load_days, snapshot_observations
 from pricemart.sources import feeds
@@ -80,7 +81,7 @@ class StarModel:
         The facts are at most one row per product and day, far smaller than a feed with
         replays and intra-day polling, so reading them back beats re-deriving them per report.
         """
-        self._facts_materialised = self.load.facts.checkpoint()
+        self._facts_materialised = materialise(self.load.facts)
         return self
 
     @property
@@ -94,7 +95,7 @@ class StarModel:
         the checkpoint each join would re-derive the dimensions from the catalog lines.
         """
         if self._attributes is None:
-            self._attributes = self._attribute_view().checkpoint()
+            self._attributes = materialise(self._attribute_view())
         return self._attributes
 
     def _attribute_view(self) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricemart.session import materialise
 from pricemart.operators.dimensions import CatalogDimensions
 from pricemart.operators.facts import DayLoad, date_rows, load_days
 from pricemart.schemas import STAR_TABLES
@@ -88,9 +89,9 @@ class Warehouse:
             existing_categories=self.table("dim_category"),
             existing_products=self.table("dim_product"),
         )
-        new_brands = dims.new_brands.checkpoint()
-        new_categories = dims.new_categories.checkpoint()
-        new_products = dims.new_products.checkpoint()
+        new_brands = materialise(dims.new_brands)
+        new_categories = materialise(dims.new_categories)
+        new_products = materialise(dims.new_products)
         if rejects_path:
             dims.rejected.write.mode("append").parquet(rejects_path)
         self._append("dim_brand", new_brands)
@@ -114,21 +115,21 @@ class Warehouse:
         (column ``date_id``) adds date rows for requested days without observations.
         """
         load: DayLoad = load_days(observations, self.table("dim_product"), self.table("fact_price_history"))
-        facts = load.facts.checkpoint()
-        metrics = load.metrics.checkpoint()
+        facts = materialise(load.facts)
+        metrics = materialise(load.metrics)
         days = metrics.where(~F.col("rejected")).select("date_id")
         if run_dates is not None:
             rejected = metrics.where(F.col("rejected")).select("date_id")
             days = days.unionByName(run_dates.select("date_id").join(rejected, "date_id", "left_anti"))
-        new_dates = date_rows(days, self.table("dim_date")).checkpoint()
+        new_dates = materialise(date_rows(days, self.table("dim_date")))
         self._append("dim_date", new_dates)
         self._append("fact_price_history", facts)
         return metrics
 
     def append_loaded(self, facts: DataFrame, dates: DataFrame) -> None:
         """Append already-validated fact and date rows (date rows first)."""
-        new_dates = date_rows(dates, self.table("dim_date")).checkpoint()
-        facts = facts.checkpoint()
+        new_dates = materialise(date_rows(dates, self.table("dim_date")))
+        facts = materialise(facts)
         self._append("dim_date", new_dates)
         self._append("fact_price_history", facts)
 

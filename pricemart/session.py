@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime broadcast
 # conversion by measured size, partition coalescing and skew-join splitting) and no web UI.
@@ -64,3 +64,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/pricemart-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Evaluate ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of executors; the folder is the session's
+    checkpoint root (see ``checkpoint_root``).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

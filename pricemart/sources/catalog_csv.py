@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from pricemart.session import materialise
 from pricemart.operators.dimensions import parse_list_price
 from pricemart.schemas import CATALOG_CSV_COLUMNS
 
@@ -114,7 +115,7 @@ def write_catalog_csv(catalog: DataFrame, path: str) -> bool:
     Returns whether anything was written; with no rows an existing catalog stays untouched.
     The catalog holds one row per product, so it is written by a single task as one file.
     """
-    rows = catalog.select(*CATALOG_CSV_COLUMNS).checkpoint()
+    rows = materialise(catalog.select(*CATALOG_CSV_COLUMNS))
     if rows.isEmpty():
         return False
     rows.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
