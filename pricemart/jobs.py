@@ -257,6 +257,13 @@ def catalog_change_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.catalog_change_audit(feeds.catalog_feed(spark, root))
 
 
+def source_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per product and day: the snapshot fact's price beside the retailer's price response."""
+    model = _model(spark, root)
+    retailer = payloads.price_observations(feeds.price_responses(spark, root))
+    return quality.source_price_comparison(model.facts, retailer, model.product_attributes())
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per day: observations that landed two or more days late."""
     return quality.late_arrivals(feeds.price_snapshots(spark, root))

@@ -201,3 +201,38 @@ def late_arrivals(snapshots: DataFrame, min_lag: int = 2) -> DataFrame:
         F.col("max_lag_days").cast("int").alias("max_lag_days"),
         "first_late_landed_at",
     )
+
+
+def source_price_comparison(facts: DataFrame, retailer: DataFrame, products: DataFrame) -> DataFrame:
+    """Per (sku, day) present in both: the snapshot fact's price beside the retailer's.
+
+    ``retailer`` rows are price-response observations; only those with a price and a
+    catalogued SKU count, and the earliest response per (sku, day) is taken.
+    """
+    from pricemart.functions.numeric import HALF_EVEN, cents, round_ratio
+
+    priced = retailer.where(F.col("price").isNotNull()).join(
+        products.select("sku"), "sku", "left_semi"
+    )
+    first = priced.groupBy("sku", "date_id").agg(
+        F.min_by("price", "response_id").alias("api_price"),
+        F.min_by("in_stock", "response_id").alias("api_in_stock"),
+        F.min_by("on_sale", "response_id").alias("api_on_sale"),
+    )
+    both = facts.select(
+        "sku", "date_id", F.col("price").alias("snapshot_price"), "in_stock", "on_sale"
+    ).join(first, ["sku", "date_id"], "inner")
+    diff = F.col("api_price") - F.col("snapshot_price")
+    return both.select(
+        "sku",
+        "date_id",
+        "snapshot_price",
+        "api_price",
+        diff.cast("decimal(11,2)").alias("diff"),
+        round_ratio(
+            (cents("api_price") - cents("snapshot_price")) * 100, cents("snapshot_price"), 1, HALF_EVEN
+        ).alias("pct_diff"),
+        (
+            (F.col("in_stock") == F.col("api_in_stock")) & (F.col("on_sale") == F.col("api_on_sale"))
+        ).alias("flags_match"),
+    )

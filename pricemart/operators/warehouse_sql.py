@@ -4,8 +4,14 @@ Written over the raw feeds registered as views under their table names, on the c
 table expressions of ``star_sql``; tests compare the Spark jobs with it.
 """
 
+from pricemart.functions.numeric import HALF_EVEN
+from pricemart.functions.numeric import sql_round_ratio
 from pricemart.operators.star_sql import STAR_CTES
 
+
+def _rr(num: str, den: str, digits: int) -> str:
+    return sql_round_ratio(num, den, digits, HALF_EVEN)
+
 RESOLVE_SKU_SQL = STAR_CTES + """
 SELECT s.snap_seq, s.sku, s.date_id, s.price, p.product_id, p.product_name
 FROM price_snapshots s JOIN products p ON s.sku = p.sku
@@ -237,3 +243,25 @@ SELECT response_id, sku, date_id,
        coalesce(TRY_CAST(json_extract_string(body, '$.onSale') AS BOOLEAN), false) AS on_sale
 FROM ok
 """
+
+SOURCE_PRICE_COMPARISON_SQL = STAR_CTES + """
+, api AS (
+    SELECT r.response_id, r.sku, r.date_id,
+           TRY_CAST(json_extract_string(r.body, '$.products[0].salePrice') AS DECIMAL(10,2)) AS price,
+           coalesce(TRY_CAST(json_extract_string(r.body, '$.products[0].onlineAvailability') AS BOOLEAN), false) AS in_stock,
+           coalesce(TRY_CAST(json_extract_string(r.body, '$.products[0].onSale') AS BOOLEAN), false) AS on_sale
+    FROM price_responses r
+    WHERE r.status IS NOT NULL AND r.status < 400 AND r.body IS NOT NULL AND json_valid(r.body)
+      AND json_type(r.body, '$.products') = 'ARRAY' AND json_array_length(r.body, '$.products') > 0
+),
+firsts AS (
+    SELECT * FROM api
+    WHERE price IS NOT NULL AND sku IN (SELECT sku FROM products)
+    QUALIFY row_number() OVER (PARTITION BY sku, date_id ORDER BY response_id) = 1
+)
+SELECT f.sku, f.date_id, f.price AS snapshot_price, a.price AS api_price,
+       CAST(a.price - f.price AS DECIMAL(11,2)) AS diff,
+       """ + _rr("100 * round((a.price - f.price) * 100)", "round(f.price * 100)", 1) + """ AS pct_diff,
+       (f.in_stock = a.in_stock AND f.on_sale = a.on_sale) AS flags_match
+FROM facts f JOIN firsts a ON f.sku = a.sku AND f.date_id = a.date_id
+"""

@@ -75,7 +75,7 @@ def test_price_ewma_matches_recursion(spark, sf001, backfill):
 def test_sku_families_brute_force(spark, sf001):
     lines = sql(
         sf001,
-        "SELECT sku, lower(trim(coalesce(product_name, ''))) FROM catalog_feed "
+        "SELECT sku, coalesce(product_name, '') FROM catalog_feed "
         "WHERE list_price IS NULL OR trim(list_price) = '' "
         "OR TRY_CAST(trim(list_price) AS DECIMAL(10,2)) IS NOT NULL",
     )
@@ -87,6 +87,7 @@ def test_sku_families_brute_force(spark, sf001):
             x = parent[x]
         return x
 
+    lines = [(sku, name.strip().lower()) for sku, name in lines]
     for sku, key in lines:
         a, b = find(("s", sku)), find(("k", key))
         if a != b:

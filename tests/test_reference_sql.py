@@ -36,6 +36,7 @@ PAIRS = [
     (jobs.rejected_snapshot_days, W.REJECTED_SNAPSHOT_DAYS_SQL),
     (jobs.duplicate_observations, W.DUPLICATE_OBSERVATIONS_SQL),
     (jobs.late_arrivals, W.LATE_ARRIVALS_SQL),
+    (jobs.source_price_comparison, W.SOURCE_PRICE_COMPARISON_SQL),
     (jobs.dim_row_counts, W.DIM_ROW_COUNTS_SQL),
     (jobs.warehouse_setup, W.WAREHOUSE_SETUP_SQL),
     (jobs.snapshot_backfill, W.SNAPSHOT_BACKFILL_SQL),
