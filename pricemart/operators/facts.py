@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.calendar import calendar_columns
+from pricemart.session import materialise
 
 
 def snapshot_observations(snapshots: DataFrame) -> DataFrame:
@@ -86,11 +87,14 @@ def load_days(
     observations: DataFrame,
     products: DataFrame,
     existing_facts: DataFrame | None = None,
+    materialise_digest: bool = False,
 ) -> DayLoad:
     """Load observations as one batch per ``date_id`` on top of ``existing_facts``.
 
     ``observations`` has the common shape (seq, sku, date_id, price, in_stock, on_sale);
     ``existing_facts`` needs (product_id, date_id). Existing keys count as duplicates.
+    With ``materialise_digest`` the tagged digest is checkpointed once, so a caller that
+    needs both the facts and the metrics aggregates the feed a single time.
     """
     keys = products.select("sku", "product_id")
     tagged = resolve_digest(observation_digest(observations), keys)
@@ -113,6 +117,8 @@ def load_days(
         tagged = tagged.join(known, ["product_id", "date_id"], "left")
     else:
         tagged = tagged.withColumn("_exists", F.lit(False))
+    if materialise_digest:
+        tagged = materialise(tagged)
     resolved = F.col("product_id").isNotNull()
     fresh = resolved & F.col("_exists").isNull() if existing_facts is not None else resolved
     days = tagged.groupBy("date_id").agg(

@@ -114,7 +114,12 @@ class Warehouse:
         Existing facts count as duplicates, so a rerun inserts nothing. ``run_dates``
         (column ``date_id``) adds date rows for requested days without observations.
         """
-        load: DayLoad = load_days(observations, self.table("dim_product"), self.table("fact_price_history"))
+        load: DayLoad = load_days(
+            observations,
+            self.table("dim_product"),
+            self.table("fact_price_history"),
+            materialise_digest=True,
+        )
         facts = materialise(load.facts)
         metrics = materialise(load.metrics)
         days = metrics.where(~F.col("rejected")).select("date_id")
