@@ -145,6 +145,11 @@ def brand_daily_availability(spark: SparkSession, root: str) -> DataFrame:
     return reports.brand_daily_availability(_model(spark, root))
 
 
+def weekly_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per category pair and week: observed prices as a percentage of list prices."""
+    return reports.weekly_price_index(_model(spark, root))
+
+
 # ---------------------------------------------------------------------------------------------
 # Time series, sketches, families and forecasts
 # ---------------------------------------------------------------------------------------------
@@ -437,7 +442,7 @@ def dim_date_load(spark: SparkSession, root: str) -> DataFrame:
         .select("date_id")
         .unionByName(feeds.ingest_runs(spark, root).select(F.col("run_date").alias("date_id")))
     )
-    wh.append_loaded(wh.table("fact_price_history").limit(0), days)
+    wh.add_dates(days)
     return wh.table("dim_date")
 
 
@@ -531,6 +536,12 @@ def daily_snapshot_load(
     return daily_snapshot_load_for(spark, root, wh, run_date, mode)
 
 
+def report_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """The five BI exports written from the star derived from the feeds; what each file holds."""
+    model = _model(spark, root).materialise_facts()
+    return export_reports(spark, model, fresh_work_dir(spark, "exports")).files
+
+
 def analysis_export(spark: SparkSession, root: str) -> DataFrame:
     """The wide table and four BI reports written as CSV exports; what each file holds."""
     wh = _warehouse(spark, root, "export")

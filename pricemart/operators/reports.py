@@ -541,3 +541,34 @@ def price_guardrails(model: StarModel, top_n: int = 20, width: float = 2.0) -> D
         "n_below_floor",
         "n_above_ceiling",
     ).orderBy(F.col("volatility_pct").desc(), "sku")
+
+
+def weekly_price_index(model: StarModel) -> DataFrame:
+    """Per (category, subcategory, week): observed prices as a percentage of list prices.
+
+    ``price_index_pct`` = 100 * sum of prices / sum of list prices over the week's facts of
+    products with a positive list price (a discount-depth index that weights each observation
+    by its list price), with the share of those facts on sale; weeks start on Monday, both
+    ratios exact and rounded half to even to 1 decimal.
+    """
+    attrs = model.product_attributes().select("product_id", "category", "subcategory", "list_price")
+    priced = model.facts.join(attrs, "product_id").where(
+        F.col("list_price").isNotNull() & (F.col("list_price") > 0)
+    )
+    week = F.date_trunc("week", F.col("date_id")).cast("date").alias("week_start")
+    sums = priced.groupBy("category", "subcategory", week).agg(
+        F.count("*").alias("n"),
+        F.sum(cents("price")).alias("price_cents"),
+        F.sum(cents("list_price")).alias("list_cents"),
+        F.count_if(F.col("on_sale")).alias("n_on_sale"),
+    )
+    return sums.select(
+        "category",
+        "subcategory",
+        "week_start",
+        F.col("n").cast("bigint").alias("n_obs"),
+        round_ratio(F.col("price_cents") * 100, F.col("list_cents"), 1, HALF_EVEN).alias(
+            "price_index_pct"
+        ),
+        percent(F.col("n_on_sale"), F.col("n"), 1, HALF_EVEN).alias("pct_on_sale"),
+    )

@@ -208,3 +208,17 @@ SELECT brand_name, date_id, n AS n_obs, n_out,
        {rr('100 * n_out', 'n', 2, HALF_EVEN)} AS pct_out_of_stock
 FROM g
 """
+
+WEEKLY_PRICE_INDEX_SQL = STAR_CTES + f"""
+, g AS (
+    SELECT category, subcategory, CAST(date_trunc('week', date_id) AS DATE) AS week_start,
+           count(*) AS n, sum({CENTS}) AS pc, sum(CAST(round(list_price * 100) AS BIGINT)) AS lc,
+           count(*) FILTER (WHERE on_sale) AS n_on
+    FROM wide WHERE list_price IS NOT NULL AND list_price > 0
+    GROUP BY category, subcategory, week_start
+)
+SELECT category, subcategory, week_start, n AS n_obs,
+       {rr('100 * pc', 'lc', 1, HALF_EVEN)} AS price_index_pct,
+       {rr('100 * n_on', 'n', 1, HALF_EVEN)} AS pct_on_sale
+FROM g
+"""

@@ -131,6 +131,15 @@ class Warehouse:
         self._append("fact_price_history", facts)
         return metrics
 
+    def add_dates(self, days: DataFrame) -> DataFrame:
+        """Append calendar rows for the distinct ``date_id`` of ``days`` not yet present.
+
+        Returns the rows that were added.
+        """
+        new_dates = materialise(date_rows(days, self.table("dim_date")))
+        self._append("dim_date", new_dates)
+        return new_dates
+
     def append_loaded(self, facts: DataFrame, dates: DataFrame) -> None:
         """Append already-validated fact and date rows (date rows first)."""
         new_dates = materialise(date_rows(dates, self.table("dim_date")))

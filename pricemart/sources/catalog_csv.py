@@ -58,13 +58,16 @@ def read_positional(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_catalog_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def scan_catalog_csv(
+    spark: SparkSession, path: str, rejects_path: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of the catalog CSV files under ``path``.
 
     rows: the seven catalog columns (text exact, empty fields as '', list_price as
     decimal(10,2), null when empty, first_seen as a date) plus ``file_name`` and ``line_no``
     (1-based data line within its file) that give arrival order. rejects: lines whose list
-    price is not readable, with the original text. A missing path raises.
+    price is not readable, with the original text; they are also appended to
+    ``rejects_path`` when given. A missing path raises.
     """
     cells = read_positional(spark, path)
     order = F.struct("block_start", "row_id")
@@ -106,6 +109,8 @@ def scan_catalog_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     rejects = texts.where(~readable).select(
         "file_name", "line_no", "sku", "list_price", F.lit("unreadable_list_price").alias("reason")
     )
+    if rejects_path:
+        rejects.write.mode("append").parquet(rejects_path)
     return rows, rejects
 
 

@@ -29,6 +29,7 @@ PAIRS = [
     (jobs.latest_price_per_product, R.LATEST_PRICE_PER_PRODUCT_SQL),
     (jobs.category_daily_trend, R.CATEGORY_DAILY_TREND_SQL),
     (jobs.brand_daily_availability, R.BRAND_DAILY_AVAILABILITY_SQL),
+    (jobs.weekly_price_index, R.WEEKLY_PRICE_INDEX_SQL),
     (jobs.resolve_sku, W.RESOLVE_SKU_SQL),
     (jobs.unknown_skus, W.UNKNOWN_SKUS_SQL),
     (jobs.load_metrics, W.LOAD_METRICS_SQL),
