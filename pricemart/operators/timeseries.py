@@ -126,26 +126,52 @@ def price_ewma(facts: DataFrame, alpha: float = 0.3) -> DataFrame:
     """Exponentially weighted mean of each product's price series, in date order.
 
     The recursion ``ewma = alpha * price + (1 - alpha) * previous`` has no closed form that
-    stays finite over long series, so it runs per product in a grouped pandas function; a
-    group holds one row per fact day of one product.
+    stays finite over long series, so it runs in pandas: the facts are hash-partitioned by
+    product and sorted by (product, day) within each partition, and every Arrow batch is
+    smoothed with pandas' grouped ``ewm`` in one vectorised call. Only the last product of a
+    batch can continue into the next one; its rows (at most one per fact day) are carried
+    over, so no series is ever split.
     """
+    ordered = (
+        facts.select("product_id", "sku", "date_id", "price")
+        .repartition("product_id")
+        .sortWithinPartitions("product_id", "date_id")
+    )
 
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date_id")
-        values = pdf["price"].astype(float)
-        out = pd.DataFrame(
+    def smooth(frame: pd.DataFrame) -> pd.DataFrame:
+        values = frame["price"].astype(float)
+        groups = frame["product_id"].to_numpy()
+        ewma = (
+            values.groupby(groups, sort=False)
+            .ewm(alpha=alpha, adjust=False)
+            .mean()
+            .reset_index(level=0, drop=True)
+            .reindex(frame.index)
+        )
+        n = frame.groupby(groups, sort=False).cumcount() + 1
+        return pd.DataFrame(
             {
-                "sku": pdf["sku"].values,
-                "date_id": pdf["date_id"].values,
-                "price": pdf["price"].values,
-                "ewma": values.ewm(alpha=alpha, adjust=False).mean().values,
-                "n": range(1, len(pdf) + 1),
+                "sku": frame["sku"].to_numpy(),
+                "date_id": frame["date_id"].to_numpy(),
+                "price": frame["price"].to_numpy(),
+                "ewma": ewma.to_numpy(),
+                "n": n.to_numpy().astype("int32"),
             }
         )
-        return out
 
-    return (
-        facts.select("product_id", "sku", "date_id", "price")
-        .groupBy("product_id")
-        .applyInPandas(lambda pdf: smooth(pdf.drop(columns=["product_id"])), EWMA_SCHEMA)
-    )
+    def run(batches):
+        carry = None
+        for batch in batches:
+            frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+            if frame.empty:
+                continue
+            last = frame["product_id"].iloc[-1]
+            done = frame["product_id"] != last
+            carry = frame[~done].reset_index(drop=True)
+            complete = frame[done].reset_index(drop=True)
+            if not complete.empty:
+                yield smooth(complete)
+        if carry is not None and not carry.empty:
+            yield smooth(carry)
+
+    return ordered.mapInPandas(run, EWMA_SCHEMA)

@@ -172,3 +172,22 @@ def test_forecasts_beat_naive_baselines(spark, sf001, backfill):
     labels = [0 if actual[k].in_stock else 1 for k in keys]
     assert all(0.0 <= scores[k] <= 1.0 for k in keys)
     assert _auc([scores[k] for k in keys], labels) >= _auc([0.0 if prev[k].in_stock else 1.0 for k in keys], labels)
+
+
+def test_price_ewma_across_small_arrow_batches(spark, sf0001):
+    facts = jobs.snapshot_backfill(spark, sf0001).collect()
+    series = defaultdict(list)
+    for r in facts:
+        series[r.sku].append(r)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {(r.sku, r.date_id): (r.n, r.ewma) for r in jobs.price_ewma(spark, sf0001).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == len(facts)
+    for sku, rows in series.items():
+        value = None
+        for n, f in enumerate(sorted(rows, key=lambda r: r.date_id), 1):
+            value = float(f.price) if value is None else 0.3 * float(f.price) + 0.7 * value
+            assert got[(sku, f.date_id)][0] == n
+            assert got[(sku, f.date_id)][1] == pytest.approx(value, rel=1e-9, abs=1e-9)
