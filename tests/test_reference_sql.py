@@ -5,6 +5,7 @@ import os
 import pytest
 
 from pricemart import jobs
+from pricemart.operators import catalog_sql as C
 from pricemart.operators import reports_sql as R
 from pricemart.operators import warehouse_sql as W
 from tests.compare import assert_same_rows, duckdb_rows
@@ -50,6 +51,13 @@ PAIRS = [
     (jobs.catalog_change_audit, W.CATALOG_CHANGE_AUDIT_SQL),
     (jobs.price_payload_normalize, W.PRICE_PAYLOAD_NORMALIZE_SQL),
     (jobs.provider_payload_normalize, W.PROVIDER_PAYLOAD_NORMALIZE_SQL),
+    (jobs.search_payload_scan, C.SEARCH_PAYLOAD_SCAN_SQL),
+    (jobs.catalog_top_per_term, C.CATALOG_TOP_PER_TERM_SQL),
+    (jobs.catalog_valid_products, C.CATALOG_VALID_PRODUCTS_SQL),
+    (jobs.catalog_dedup_sku, C.CATALOG_DEDUP_SKU_SQL),
+    (jobs.catalog_hierarchy, C.CATALOG_HIERARCHY_SQL),
+    (jobs.catalog_defaults, C.CATALOG_DEFAULTS_SQL),
+    (jobs.catalog_seed_from_search, C.CATALOG_SEED_FROM_SEARCH_SQL),
 ]
 
 ORDERED = {"latest_snapshot", "price_movers", "daily_price_trend", "price_trend"}
@@ -68,6 +76,8 @@ ODD_JOBS = [p for p in PAIRS if p[0].__name__ in {
     "price_volatility", "load_metrics", "constraint_check", "warehouse_setup",
     "catalog_change_audit", "duplicate_observations", "category_price_promo", "brand_stockout",
     "price_payload_normalize", "provider_payload_normalize", "dim_row_counts", "price_movers",
+    "search_payload_scan", "catalog_seed_from_search", "snapshot_backfill", "stockout_streaks",
+    "source_price_comparison", "rejected_snapshot_days",
 }]
 
 
