@@ -57,7 +57,7 @@ def history_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Every product observed on the latest loaded day, by category and price."""
-    return reports.latest_snapshot(_model(spark, root))
+    return reports.latest_snapshot(_model(spark, root).materialise_facts())
 
 
 def price_movers(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +132,7 @@ def price_floor_breaches(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_price_per_product(spark: SparkSession, root: str) -> DataFrame:
     """Each product's own latest fact and how many days it trails the latest day."""
-    return reports.latest_price_per_product(_model(spark, root))
+    return reports.latest_price_per_product(_model(spark, root).materialise_facts())
 
 
 def category_daily_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -204,12 +204,12 @@ def sku_family_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def price_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-day price forecasts for the last quarter, learned from earlier days only."""
-    return forecast_prices(_model(spark, root).facts)
+    return forecast_prices(_model(spark, root).materialise_facts().facts)
 
 
 def stockout_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Stock-out probabilities for the last quarter, learned from earlier days only."""
-    return forecast_stockouts(_model(spark, root).facts)
+    return forecast_stockouts(_model(spark, root).materialise_facts().facts)
 
 
 def price_guardrails(spark: SparkSession, root: str, top_n: int = 20) -> DataFrame:
