@@ -120,8 +120,10 @@ class Warehouse:
             self.table("fact_price_history"),
             materialise_digest=True,
         )
-        facts = materialise(load.facts)
-        metrics = materialise(load.metrics)
+        # The tagged digest is checkpointed inside load_days after the existing-fact lookup,
+        # so the facts and counts below are cheap re-reads of one evaluation.
+        facts = load.facts
+        metrics = load.metrics
         days = metrics.where(~F.col("rejected")).select("date_id")
         if run_dates is not None:
             rejected = metrics.where(F.col("rejected")).select("date_id")
