@@ -103,3 +103,35 @@ def test_metrics_balance(spark, sf0001):
     for r in metrics.collect():
         if not r.rejected:
             assert r.inserted + r.skipped + r.duplicates == per_day[r.date_id]
+
+
+def test_splitting_days_in_arrival_order_changes_nothing(spark, sf0001):
+    snaps = feeds.price_snapshots(spark, sf0001)
+    lines = feeds.catalog_feed(spark, sf0001)
+    cut = snaps.approxQuantile("snap_seq", [0.5], 0.0001)[0]
+    obs = snapshot_observations(snaps)
+    one = fresh(spark)
+    one.load_catalog(lines)
+    one.load_observations(obs)
+    two = fresh(spark)
+    two.load_catalog(lines)
+    # Only days that no batch rejects compare: a null price rejects just the batch it is in.
+    two.load_observations(obs.where(F.col("seq") <= cut))
+    two.load_observations(obs.where(F.col("seq") > cut))
+    bad = {r.date_id for r in snaps.where(F.col("price").isNull()).select("date_id").distinct().collect()}
+    def keep(rows):
+        return sorted(r for r in rows if r.date_id not in bad)
+
+    assert keep(one.table("fact_price_history").collect()) == keep(two.table("fact_price_history").collect())
+
+
+def test_repartitioned_input_gives_the_same_load(spark, sf0001):
+    from pricemart.operators.facts import load_days
+    from pricemart.operators.star import StarModel
+
+    model = StarModel.from_feeds(spark, sf0001)
+    obs = snapshot_observations(feeds.price_snapshots(spark, sf0001))
+    a = load_days(obs, model.product_attributes())
+    b = load_days(obs.repartition(7, "seq"), model.product_attributes())
+    assert sorted(a.facts.collect()) == sorted(b.facts.collect())
+    assert sorted(a.metrics.collect()) == sorted(b.metrics.collect())
