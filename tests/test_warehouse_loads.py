@@ -135,3 +135,24 @@ def test_repartitioned_input_gives_the_same_load(spark, sf0001):
     b = load_days(obs.repartition(7, "seq"), model.product_attributes())
     assert sorted(a.facts.collect()) == sorted(b.facts.collect())
     assert sorted(a.metrics.collect()) == sorted(b.metrics.collect())
+
+
+def test_daily_load_rerun_and_unknown_mode(spark, sf0001):
+    from pricemart.jobs import daily_snapshot_load_for
+
+    wh = fresh(spark)
+    wh.load_catalog(feeds.catalog_feed(spark, sf0001))
+    day = dt.date(2026, 6, 30)
+    first = daily_snapshot_load_for(spark, sf0001, wh, day, "simulate").first()
+    before = counts(wh)
+    second = daily_snapshot_load_for(spark, sf0001, wh, day, "simulate").first()
+    assert first.outcome == "loaded" and first.inserted > 0
+    assert second.outcome == "loaded" and second.inserted == 0
+    assert second.duplicates == first.inserted + first.duplicates
+    assert counts(wh) == before
+    failed = daily_snapshot_load_for(spark, sf0001, wh, day, "scraper").first()
+    assert (failed.outcome, failed.inserted, failed.skipped, failed.duplicates) == ("failed", 0, 0, 0)
+    assert counts(wh) == before
+    empty_day = daily_snapshot_load_for(spark, sf0001, wh, dt.date(2026, 7, 2), "simulate").first()
+    assert empty_day.outcome == "loaded" and empty_day.inserted == 0
+    assert counts(wh)["dim_date"] == before["dim_date"] + 1
