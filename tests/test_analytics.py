@@ -191,3 +191,18 @@ def test_price_ewma_across_small_arrow_batches(spark, sf0001):
             value = float(f.price) if value is None else 0.3 * float(f.price) + 0.7 * value
             assert got[(sku, f.date_id)][0] == n
             assert got[(sku, f.date_id)][1] == pytest.approx(value, rel=1e-9, abs=1e-9)
+
+
+def test_families_follow_long_chains_and_odd_names(spark):
+    from pricemart.operators.families import connected_families, sku_name_edges
+
+    # Made-up listings: S00..S11 form one chain through re-listed names; X1 and X2 share a
+    # name up to case and surrounding white space; Y1 stands alone.
+    rows = [(f"S{i:02d}", f"name {i}") for i in range(12)] + [
+        (f"S{i + 1:02d}", f"name {i}") for i in range(11)
+    ] + [("X1", "  Club Cover "), ("X2", "club cover"), ("Y1", None)]
+    lines = spark.createDataFrame(rows, "sku string, product_name string")
+    got = {r.sku: (r.family_sku, r.family_size) for r in connected_families(sku_name_edges(lines)).collect()}
+    assert all(got[f"S{i:02d}"] == ("S00", 12) for i in range(12))
+    assert got["X1"] == ("X1", 2) and got["X2"] == ("X1", 2)
+    assert got["Y1"] == ("Y1", 1)
