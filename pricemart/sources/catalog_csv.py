@@ -1,4 +1,4 @@
-"""Landed catalog CSV files: read by header name, write with the reference dialect.
+"""Landed catalog CSV files: read by header name, write in the landed files' dialect.
 
 Dialect: comma separated, a header line, fields quoted only when they hold a comma, a double
 quote or a line break, embedded double quotes doubled, leading and trailing spaces and empty

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricemart.sources import payloads
 
+# Source modes exactly as requested runs name them.
 MODES = ("simulate", "bestbuy", "api")
 
 RUN_OBSERVATION_COLUMNS = ["run_id", "seq", "sku", "date_id", "price", "in_stock", "on_sale"]
