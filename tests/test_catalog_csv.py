@@ -1,4 +1,7 @@
-"""Catalog CSV files: round trip of awkward text and reading by header name."""
+"""Catalog CSV files: round trip of awkward text and reading by header name.
+
+Every catalog line here is made up for the tests.
+"""
 
 import os
 import tempfile
