@@ -12,10 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+
 from pricemart.functions.calendar import utc_date
 from pricemart.schemas import PRICE_SNAPSHOTS
 
 
+_BATCH = StructField("load_batch", LongType())
+UNKNOWN_COUNTS = StructType(
+    [
+        StructField("date_id", DateType()),
+        StructField("sku", StringType()),
+        StructField("n", LongType()),
+        _BATCH,
+    ]
+)
+HOURLY_COUNTS = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        StructField("sku", StringType()),
+        StructField("n", LongType()),
+        StructField("n_late", LongType()),
+        _BATCH,
+    ]
+)
+
+
 def _sink(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (
@@ -65,7 +87,8 @@ def start_unknown_sku_monitor(
 
 def unknown_sku_totals(spark: SparkSession, out_path: str) -> DataFrame:
     """date_id, n_skipped, n_skus from the monitor's output."""
-    rows = spark.read.parquet(out_path).groupBy("date_id", "sku").agg(F.max("n").alias("n"))
+    table = spark.read.schema(UNKNOWN_COUNTS).parquet(out_path)
+    rows = table.groupBy("date_id", "sku").agg(F.max("n").alias("n"))
     return rows.groupBy("date_id").agg(
         F.sum("n").cast("bigint").alias("n_skipped"), F.count("*").cast("bigint").alias("n_skus")
     )
@@ -102,7 +125,7 @@ def start_hourly_landing_monitor(
 
 def hourly_landing_totals(spark: SparkSession, out_path: str) -> DataFrame:
     """window_start, n_rows, n_skus, n_late from the monitor's output."""
-    rows = spark.read.parquet(out_path).groupBy("window_start", "sku").agg(
+    rows = spark.read.schema(HOURLY_COUNTS).parquet(out_path).groupBy("window_start", "sku").agg(
         F.max("n").alias("n"), F.max("n_late").alias("n_late")
     )
     return rows.groupBy("window_start").agg(
