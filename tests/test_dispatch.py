@@ -78,3 +78,56 @@ def test_existing_facts_count_as_duplicates(spark):
     result = dispatch_runs(requested, observations, model.product_attributes(), existing)
     row = result.outcomes.first()
     assert (row.outcome, row.inserted, row.duplicates) == ("loaded", 0, 1)
+
+
+def sequential(requested, observations, known):
+    """The runs replayed one by one, as a scheduler would execute them."""
+    facts, outcomes = {}, {}
+    for run_id, day, mode in sorted(requested):
+        if mode not in ("simulate", "bestbuy", "api"):
+            outcomes[run_id] = ("failed", 0, 0, 0)
+            continue
+        rows = sorted((r for r in observations if r[0] == run_id), key=lambda r: r[1])
+        resolved = [r for r in rows if r[2] in known]
+        skipped = len(rows) - len(resolved)
+        if any(r[4] is None for r in resolved):
+            outcomes[run_id] = ("rejected", 0, skipped, 0)
+            continue
+        inserted = 0
+        for r in resolved:
+            key = (r[2], r[3])
+            if key not in facts:
+                facts[key] = r[4]
+                inserted += 1
+        outcomes[run_id] = ("loaded", inserted, skipped, len(resolved) - inserted)
+    return outcomes, facts
+
+
+def test_set_based_dispatch_equals_sequential_replay(spark):
+    import random
+
+    rng = random.Random(7)
+    model = StarModel(fixtures.catalog_lines(spark), fixtures.observations(spark))
+    products = model.product_attributes()
+    days = ["2024-03-29", "2024-03-30"]
+    for trial in range(6):
+        requested = [
+            (run_id, rng.choice(days), rng.choice(["simulate", "api", "bestbuy", "scraper", "Simulate"]))
+            for run_id in range(1, 9)
+        ]
+        obs, seq = [], 0
+        for run_id, day, _ in requested:
+            for _ in range(rng.randint(0, 5)):
+                seq += 1
+                price = None if rng.random() < 0.08 else f"{rng.randint(1, 99)}.00"
+                obs.append((run_id, seq, rng.choice(["KET1", "KET2", "LMP1", "ZZ"]), day, price, True, False))
+        want_outcomes, want_facts = sequential(
+            [(r, dt.date.fromisoformat(d), m) for r, d, m in requested],
+            [(o[0], o[1], o[2], dt.date.fromisoformat(o[3]), o[4]) for o in obs],
+            {"KET1", "KET2", "LMP1", "RUG1", "MAT1"},
+        )
+        result = dispatch_runs(runs(spark, requested), run_obs(spark, obs), products)
+        got = {r.run_id: (r.outcome, r.inserted, r.skipped, r.duplicates) for r in result.outcomes.collect()}
+        assert got == want_outcomes, trial
+        facts = {(r.sku, r.date_id): (str(r.price) if r.price is not None else None) for r in result.facts.collect()}
+        assert facts == want_facts, trial
