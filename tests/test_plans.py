@@ -48,3 +48,25 @@ def test_top_k_is_a_bounded_sort(spark, sf0001):
 
 def test_digest_is_hash_aggregated(spark, sf0001):
     assert "SortAggregate" not in plan(jobs.load_metrics(spark, sf0001))
+
+
+def test_day_load_prunes_existing_facts_to_its_days(spark, sf0001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from pricemart.operators.facts import load_days, snapshot_observations
+    from pricemart.plans.warehouse import Warehouse
+    from pricemart.sources import feeds
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="pricemart-plan-"))
+    wh.create_tables()
+    wh.load_catalog(feeds.catalog_feed(spark, sf0001))
+    obs = snapshot_observations(feeds.price_snapshots(spark, sf0001))
+    wh.load_observations(obs)
+    literal_day = obs.where(F.col("date_id") == F.lit("2026-06-30").cast("date"))
+    text = plan(load_days(literal_day, wh.table("dim_product"), wh.table("fact_price_history")).metrics)
+    assert "PartitionFilters: [isnotnull(date_id" in text or "PartitionFilters: [(date_id" in text
+    some_rows = obs.where(F.col("seq") > 177000000000000000)
+    text = plan(load_days(some_rows, wh.table("dim_product"), wh.table("fact_price_history")).metrics)
+    assert "dynamicpruningexpression(date_id" in text
