@@ -118,3 +118,23 @@ def test_null_price_for_known_sku_rejects_the_day(spark):
     days = {r.date_id for r in date_rows(model.load.loaded_days).collect()}
     assert dt.date(2024, 4, 2) not in days
     assert model.facts.where("date_id = date'2024-04-02'").count() == 0
+
+
+def test_constraint_check_counts_and_strict_rejection(spark):
+    from pricemart.operators.quality import ConstraintViolation, constraint_check, require_clean
+
+    rows = fixtures.OBSERVATIONS + [(12, "KET1", "2024-04-02", None, True, False)]
+    model = StarModel(fixtures.catalog_lines(spark), fixtures.observations(spark, rows))
+    checks = constraint_check(model.dims, model.observations)
+    got = {(r.table_name, r.rule): r.n_violations for r in checks.collect()}
+    assert got == {
+        ("dim_product", "unique_sku"): 1,
+        ("fact_price_history", "fk_product"): 1,
+        ("fact_price_history", "not_null_price"): 1,
+        ("fact_price_history", "unique_product_date"): 1,
+        ("fact_price_history", "rejected_days"): 1,
+    }
+    with pytest.raises(ConstraintViolation):
+        require_clean(checks)
+    clean = StarModel(fixtures.catalog_lines(spark), fixtures.observations(spark))
+    require_clean(constraint_check(clean.dims, clean.observations))
