@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricemart.llm.counts import summed
 from pricemart.llm.words import mixed, text_runs
 
 WINDOW = 16
@@ -32,16 +33,14 @@ PROBES = 5
 def byte_costs(texts: DataFrame) -> np.ndarray:
     """Bits (times 1024) that each byte costs after each other byte, over all texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(column: pa.Array) -> np.ndarray:
         pairs = np.zeros(1 << 16, np.int64)
-        for batch in batches:
-            for _, data, _ in text_runs(batch.column(0)):
-                wide = data.astype(np.int64)
-                pairs += np.bincount(wide[:-1] * 256 + wide[1:], minlength=1 << 16)
-        yield pa.record_batch([pa.array([pairs.tobytes()], pa.binary())], ["pairs"])
+        for _, data, _ in text_runs(column):
+            wide = data.astype(np.int64)
+            pairs += np.bincount(wide[:-1] * 256 + wide[1:], minlength=1 << 16)
+        return pairs
 
-    parts = texts.mapInArrow(count, "pairs binary").rdd.map(lambda row: np.frombuffer(row[0], np.int64))
-    pairs = parts.treeAggregate(np.zeros(1 << 16, np.int64), lambda a, b: a + b, lambda a, b: a + b)
+    pairs = summed(texts, count, 1 << 16)
     pairs = pairs.reshape(256, 256) + 0.01
     return (-1024 * np.log2(pairs / pairs.sum(axis=1, keepdims=True))).astype(np.int32).ravel()
 
