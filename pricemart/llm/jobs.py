@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.llm.fingerprint import fingerprint_edits
+from pricemart.llm.html_text import extract_articles
 from pricemart.llm.jaccard_join import jaccard_groups
 from pricemart.llm.language_id import identify_languages, learn_languages
 from pricemart.llm.line_dedup import drop_repeated_lines
 from pricemart.llm.mixture import mix_sources
 from pricemart.llm.packing import pack_documents
 from pricemart.llm.quality import quality_scores
+from pricemart.llm.vector_search import nearest_by_inner_product
 
 #: English gets half of all tokens of a domain, every other language an equal share of the rest.
 MIX_WEIGHTS = {("src", "en"): 3.0}
@@ -33,6 +35,16 @@ def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return fingerprint_edits(table(spark, root, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Which 20 vectors have the largest inner products with every 20th one?"""
+    return nearest_by_inner_product(table(spark, root, "embeddings"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """What is the main text of each web page?"""
+    return extract_articles(table(spark, root, "pages").select("page_id", "url", "html"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """In which language is each document? A third of them, by hash, is never learned from."""
     docs = table(spark, root, "documents")
