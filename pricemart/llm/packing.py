@@ -9,6 +9,9 @@ need no padding either.
 
 from __future__ import annotations
 
+import functools
+import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -20,17 +23,21 @@ from pyspark.sql import functions as F
 
 #: Examples among which a task chooses at a time.
 POOL = 512
-#: Distinct words whose ids a task remembers at a time.
-MEMORY = 400_000
+#: Distinct words whose ids a Python worker remembers at a time.
+MEMORY = 1_000_000
+
+#: Where a letter meets other marks, the tokenizer begins a new word, but for apostrophes.
+_SEAM = re.compile(r"[!#$%&*,.:;?](?<=[a-zß-öø-ÿ].)")
 
 
 class WordEncoder:
     """Token ids of whole texts, as bytes; each distinct word is encoded once.
 
-    Needs a tokenizer that drops white space and never joins what stands on both sides.
+    Needs a tokenizer that drops white space and case and encodes runs of letters alone.
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -40,7 +47,10 @@ class WordEncoder:
         known = self.known
         if len(known) > MEMORY:
             known.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        # Python's lower() looks at the letters around a capital sigma, tokenizers don't, and
+        # what looks like a special token must stay as it is.
+        plain = [text if "\u03a3" in text or "<|" in text else _SEAM.sub(r" \g<0>", text.lower()) for text in texts]
+        split = [text.replace("\n", " ").split(" ") for text in plain]
         new = list({word for words in split for word in words if word not in known})
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
@@ -49,6 +59,12 @@ class WordEncoder:
         return [b"".join([known[word] for word in words]) for words in split]
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python process, which keeps its memory from task to task."""
+    return WordEncoder(tokenizer_json)
+
+
 class Packer:
     """Fills one sequence after another from a pool of examples."""
 
@@ -136,7 +152,7 @@ def pack_documents(
     texts = [F.coalesce(F.col(c), F.lit("")) for c in (text_col, prompt_col) if c]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(model.value), Packer(*limits)
+        encoder, packer = word_encoder(model.value), Packer(*limits)
         number, rows = TaskContext.get().partitionId() << 36, []
 
         def put(segments: list[tuple[int, bytes, int, int]]) -> None:
