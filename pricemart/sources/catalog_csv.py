@@ -4,15 +4,15 @@ Dialect: comma separated, a header line, fields quoted only when they hold a com
 quote or a line break, embedded double quotes doubled, leading and trailing spaces and empty
 text kept as written.
 
-Reading selects columns by each file's own header, whatever its column order: files are read
-as positional text with ``multiLine`` on (quoted line breaks), every row keeps its file and
-position, the first row of each file names the positions, and every output column is picked
-from the position its file's header gives it.
+Reading selects columns by each file's own header, whatever its column order and width: the
+header lines are read first, then all other rows as text cells by position (``multiLine`` on,
+for quoted line breaks), and every output column is picked from the position its file's header
+gives it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,9 +20,8 @@ from pricemart.session import materialise
 from pricemart.operators.dimensions import parse_list_price
 from pricemart.schemas import CATALOG_CSV_COLUMNS
 
-# Widest catalog line accepted; extra columns beyond the header's are ignored by name.
-MAX_COLUMNS = 16
-_POSITIONAL = StructType([StructField(f"c{i}", StringType()) for i in range(MAX_COLUMNS)])
+# A comma outside quotes.
+_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 CSV_READ_OPTIONS = {
     "header": "false",
@@ -46,14 +45,26 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def read_positional(spark: SparkSession, path: str) -> DataFrame:
-    """Every CSV row as text cells c0..c15 with its file path and order within the file."""
-    raw = spark.read.schema(_POSITIONAL).options(**CSV_READ_OPTIONS).csv(path)
-    return raw.select(
-        "*",
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The column names of every CSV file under ``path``: file_path, names."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        F.regexp_replace("value", "^\ufeff", "").alias("line"),
+    )
+    first = lines.groupBy("file_path").agg(F.min_by("line", "place").alias("line"))
+    names = F.transform(F.split("line", _SEPARATOR, -1), lambda n: F.regexp_replace(F.trim(n), '^"|"$', ""))
+    return first.select("file_path", names.alias("names"))
+
+
+def read_positional(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The data rows of all files as a list of ``width`` text cells, with file and order."""
+    schema = StructType([StructField(f"c{i}", StringType()) for i in range(width)])
+    options = dict(CSV_READ_OPTIONS, header="true", enforceSchema="true")
+    return spark.read.schema(schema).options(**options).csv(path).select(
+        F.array(*schema.fieldNames()).alias("cells"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
     )
 
@@ -67,31 +78,18 @@ def scan_catalog_csv(
     decimal(10,2), null when empty, first_seen as a date) plus ``file_name`` and ``line_no``
     (1-based data line within its file) that give arrival order. rejects: lines whose list
     price is not readable, with the original text; they are also appended to
-    ``rejects_path`` when given. A missing path raises.
+    ``rejects_path`` when given. A missing path raises, and so does a file whose header lacks
+    one of the catalog columns.
     """
-    cells = read_positional(spark, path)
-    order = F.struct("block_start", "row_id")
-    headers = cells.groupBy("file_path").agg(F.min(F.struct(order.alias("o"), *[f"c{i}" for i in range(MAX_COLUMNS)])).alias("h"))
-    header_map = headers.select(
-        "file_path",
-        F.col("h.o").alias("header_order"),
-        *[
-            F.array_position(
-                F.array(*[F.col(f"h.c{i}") for i in range(MAX_COLUMNS)]), F.lit(name)
-            ).alias(f"pos_{name}")
-            for name in CATALOG_CSV_COLUMNS
-        ],
-    )
-    data = cells.join(header_map, "file_path").where(order != F.col("header_order"))
-    by_name = {}
-    for name in CATALOG_CSV_COLUMNS:
-        pos = F.col(f"pos_{name}")
-        by_name[name] = F.coalesce(
-            *[F.when(pos == i + 1, F.col(f"c{i}")) for i in range(MAX_COLUMNS)]
-        )
-    from pyspark.sql import Window
-
-    line_no = F.row_number().over(Window.partitionBy("file_path").orderBy("block_start", "row_id"))
+    headers = materialise(read_headers(spark, path))
+    lacking = headers.select("file_path", F.array_except(F.array(*map(F.lit, CATALOG_CSV_COLUMNS)), "names").alias("lacks"))
+    faulty = lacking.where(F.size("lacks") > 0).first()
+    if faulty:
+        raise ValueError(f"{faulty['file_path']} has no column {', '.join(faulty['lacks'])}")
+    width = headers.agg(F.max(F.size("names"))).first()[0] or len(CATALOG_CSV_COLUMNS)
+    data = read_positional(spark, path, width).join(headers, "file_path")
+    by_name = {name: F.try_element_at("cells", F.array_position("names", name).cast("int")) for name in CATALOG_CSV_COLUMNS}
+    line_no = F.row_number().over(Window.partitionBy("file_path").orderBy("row_id"))
     texts = data.select(
         "file_name",
         "file_path",
@@ -114,13 +112,21 @@ def scan_catalog_csv(
     return rows, rejects
 
 
+def plain_decimal(amount: Column) -> Column:
+    """An amount in decimal digits without exponent, with at least one after the point."""
+    digits = amount.cast("string")
+    plain = F.regexp_replace(digits.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    return F.coalesce(F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain), digits)
+
+
 def write_catalog_csv(catalog: DataFrame, path: str) -> bool:
     """Overwrite the catalog CSV at ``path`` (one file, with header) unless there are no rows.
 
     Returns whether anything was written; with no rows an existing catalog stays untouched.
     The catalog holds one row per product, so it is written by a single task as one file.
     """
-    rows = materialise(catalog.select(*CATALOG_CSV_COLUMNS))
+    rows = catalog.withColumn("list_price", plain_decimal(F.col("list_price")))
+    rows = materialise(rows.select(*CATALOG_CSV_COLUMNS))
     if rows.isEmpty():
         return False
     rows.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

@@ -6,8 +6,10 @@ Every catalog line here is made up for the tests.
 import os
 import tempfile
 
+import pytest
+
 from pricemart.schemas import CATALOG_CSV_COLUMNS
-from pricemart.sources.catalog_csv import read_catalog_text, scan_catalog_csv, write_catalog_csv
+from pricemart.sources.catalog_csv import plain_decimal, read_catalog_text, scan_catalog_csv, write_catalog_csv
 
 
 def test_round_trip_keeps_text_exactly(spark):
@@ -56,3 +58,29 @@ def test_scan_selects_columns_by_each_files_header(spark):
     assert sorted(r.sku for r in rejects.collect()) == ["A3", "B2"]
     order = [r.sku for r in rows.orderBy("file_name", "line_no").collect()]
     assert order == ["A1", "A2", "B1"]
+
+
+@pytest.mark.parametrize("width", [20, 40])
+def test_scan_reads_wide_files_in_any_order(spark, width):
+    folder = tempfile.mkdtemp(prefix="pricemart-wide-")
+    line = dict(zip(CATALOG_CSV_COLUMNS, ["W1", "Wide", "Acme", "Bags", "Carts", "12.50", "2024-04-01"]))
+    others = {f"extra{i}": f"e{i}" for i in range(width - len(line))}
+    for k, cells in enumerate(({**others, **line}, {**line, **others})):
+        with open(os.path.join(folder, f"catalog_{k}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(",".join(cells) + "\n" + ",".join(cells.values()) + "\n")
+    rows, rejects = scan_catalog_csv(spark, folder)
+    got = [(r.sku, r.product_name, r.brand, r.category, r.subcategory, str(r.list_price), str(r.first_seen), r.line_no) for r in rows.collect()]
+    assert got == [(*line.values(), 1)] * 2 and rejects.count() == 0
+
+
+def test_scan_needs_every_column(spark):
+    folder = tempfile.mkdtemp(prefix="pricemart-lacking-")
+    with open(os.path.join(folder, "catalog.csv"), "w", encoding="utf-8") as fh:
+        fh.write("sku,product_name,brand,category,list_price,first_seen\nA,b,c,d,1,2024-04-01\n")
+    with pytest.raises(ValueError, match="subcategory"):
+        scan_catalog_csv(spark, folder)
+
+
+def test_prices_are_written_without_exponent(spark):
+    amounts = spark.createDataFrame([(12345678.0,), (0.0005,), (100.0,), (46.9,), (None,)], "x double")
+    assert [r[0] for r in amounts.select(plain_decimal(amounts.x)).collect()] == ["12345678.0", "0.0005", "100.0", "46.9", None]
