@@ -4,6 +4,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from pricemart.sources.payloads import response_rejects
 from pricemart.operators import catalog
 from pricemart.schemas import PRICE_RESPONSES, SEARCH_RESPONSES
 from pricemart.sources import payloads
@@ -143,3 +144,14 @@ def test_provider_availability_is_exact(spark):
     assert rows[1].in_stock is True and rows[1].on_sale is False
     assert rows[2].in_stock is False and rows[2].on_sale is True
     assert 3 not in rows
+
+
+def test_a_body_is_one_json_value_alone(spark):
+    """Made-up bodies: text after the value is an error, a repeated key is not."""
+    good = '{"products":[{"sku":1,"salePrice":2.5}],"total":1,"total":2}'
+    bodies = [good, good + " tail", good + "," + good, "", '{"products":[{"sku":1']
+    rows = [(i, "1", None, 200, body, None) for i, body in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "response_id long, sku string, date_id date, status int, body string, fetched_at timestamp")
+    for kind in ("search", "price", "provider"):
+        found = {r["response_id"]: r["reason"] for r in response_rejects(responses, kind).collect()}
+        assert found == {i: "bad_json" for i in range(1, 5)}
