@@ -495,6 +495,11 @@ def daily_snapshot_load_for(
     spark: SparkSession, root: str, wh: Warehouse, run_date: dt.date, mode: str | None
 ) -> DataFrame:
     """Load one day from the source ``mode`` names into ``wh``; one row of counts."""
+    return _load_day(spark, wh, run_date, _read_day(spark, root, run_date, mode))
+
+
+def _read_day(spark: SparkSession, root: str, run_date: dt.date, mode: str | None) -> DataFrame | None:
+    """All observations of a day, read completely; None if there is no such source."""
     obs = day_observations(
         mode,
         run_date,
@@ -502,6 +507,11 @@ def daily_snapshot_load_for(
         feeds.price_responses(spark, root),
         feeds.provider_responses(spark, root),
     )
+    return None if obs is None else materialise(obs)
+
+
+def _load_day(spark: SparkSession, wh: Warehouse | None, run_date: dt.date, obs: DataFrame | None) -> DataFrame:
+    """Load a day's observations; one row of counts."""
     day = spark.range(1).select(F.lit(run_date).cast("date").alias("run_date"))
     if obs is None:
         return day.select(
@@ -509,7 +519,6 @@ def daily_snapshot_load_for(
             F.lit("failed").alias("outcome"),
             *[F.lit(0).cast("bigint").alias(c) for c in ("inserted", "skipped", "duplicates")],
         )
-    obs = materialise(obs)
     metrics = wh.load_observations(obs, run_dates=day.select(F.col("run_date").alias("date_id")))
     totals = metrics.agg(
         F.coalesce(F.sum("inserted"), F.lit(0)).cast("bigint").alias("inserted"),
@@ -529,11 +538,14 @@ def daily_snapshot_load_for(
 def daily_snapshot_load(
     spark: SparkSession, root: str, run_date: dt.date | None = None, mode: str = "simulate"
 ) -> DataFrame:
-    """The scheduled daily entry point: load ``run_date`` (default: the latest observed day)."""
-    wh = _warehouse(spark, root, "daily")
-    if run_date is None:
-        run_date = feeds.price_snapshots(spark, root).agg(F.max("date_id")).first()[0]
-    return daily_snapshot_load_for(spark, root, wh, run_date, mode)
+    """The scheduled daily entry point: load ``run_date`` (default: today, in UTC).
+
+    The day is read before anything is written, so an unknown mode or a failing source leaves
+    no table behind.
+    """
+    run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
+    obs = _read_day(spark, root, run_date, mode)
+    return _load_day(spark, None if obs is None else _warehouse(spark, root, "daily"), run_date, obs)
 
 
 def report_csv_export(spark: SparkSession, root: str) -> DataFrame:
