@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.operators.facts import fact_rows, observation_digest, resolve_digest
+from pricemart.session import materialise
 from pricemart.sources.observations import known_mode
 
 
@@ -38,7 +39,8 @@ def dispatch_runs(
     products: DataFrame,
     existing_facts: DataFrame | None = None,
 ) -> DispatchResult:
-    tagged = resolve_digest(observation_digest(run_obs, ("run_id",)), products)
+    # Outcomes, dates and facts all read the digest: it is computed once.
+    tagged = materialise(resolve_digest(observation_digest(run_obs, ("run_id",)), products))
     resolved = F.col("product_id").isNotNull()
     per_run = tagged.groupBy("run_id").agg(
         F.coalesce(F.sum(F.when(~resolved, F.col("n_rows"))), F.lit(0)).alias("skipped"),

@@ -97,10 +97,8 @@ def duplicate_observations(snapshots: DataFrame, products: DataFrame) -> DataFra
     Replays share ``snap_seq`` and content, so a first (sku, day, snap_seq) aggregation
     collapses them before the per-key statistics.
     """
-    per_seq = (
-        snapshots.join(products.select("sku"), "sku", "left_semi")
-        .groupBy("sku", "date_id", "snap_seq")
-        .agg(F.count("*").alias("copies"), F.first("price").alias("price"))
+    per_seq = snapshots.groupBy("sku", "date_id", "snap_seq").agg(
+        F.count("*").alias("copies"), F.first("price").alias("price")
     )
     keyed = per_seq.groupBy("sku", "date_id").agg(
         F.sum("copies").alias("n_rows"),
@@ -108,6 +106,8 @@ def duplicate_observations(snapshots: DataFrame, products: DataFrame) -> DataFra
         F.count_distinct("price").alias("n_distinct_prices"),
         F.min(F.struct("snap_seq", "price")).alias("kept"),
     ).where(F.col("n_rows") >= 2)
+    # Only now are there few rows of any SKU, however often it is polled.
+    keyed = keyed.join(products.select("sku"), "sku", "left_semi")
     kept_price = F.col("kept.price")
     # A non-null price differs from the kept one exactly when there are two distinct
     # non-null prices, or one while the kept row has none.
@@ -211,14 +211,12 @@ def source_price_comparison(facts: DataFrame, retailer: DataFrame, products: Dat
     """
     from pricemart.functions.numeric import HALF_EVEN, cents, round_ratio
 
-    priced = retailer.where(F.col("price").isNotNull()).join(
-        products.select("sku"), "sku", "left_semi"
-    )
+    priced = retailer.where(F.col("price").isNotNull())
     first = priced.groupBy("sku", "date_id").agg(
         F.min_by("price", "response_id").alias("api_price"),
         F.min_by("in_stock", "response_id").alias("api_in_stock"),
         F.min_by("on_sale", "response_id").alias("api_on_sale"),
-    )
+    ).join(products.select("sku"), "sku", "left_semi")
     both = facts.select(
         "sku", "date_id", F.col("price").alias("snapshot_price"), "in_stock", "on_sale"
     ).join(first, ["sku", "date_id"], "inner")

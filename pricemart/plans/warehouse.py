@@ -4,17 +4,21 @@
 lines insert-only into the dimensions, and loads observations day by day into the date
 dimension and the fact table, which is partitioned by ``date_id``.
 
-Atomicity: each load validates first, materialises what it will write with a reliable
-``checkpoint()`` (so the rows written and the counts reported come from one evaluation,
-not from a re-read of a table being appended to), then appends date rows and facts. Parquet
-has no transactions; a crash between the two appends leaves date rows without facts, which
-a rerun completes (facts are insert-if-absent). One writer at a time is assumed.
+Atomicity: a load tags its date rows and facts with its own id, stores its counts, and last
+writes its id to ``commits``, as one row in one file. Readers see only rows of committed loads,
+so a load that breaks off midway leaves nothing visible and a rerun completes it. What a load
+writes is materialised first, so that rows and counts come from one evaluation. One writer at
+a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from pricemart.session import materialise
 from pricemart.operators.dimensions import CatalogDimensions
@@ -22,6 +26,42 @@ from pricemart.operators.facts import DayLoad, date_rows, load_days
 from pricemart.schemas import STAR_TABLES
 
 PARTITIONS = {"fact_price_history": ["date_id"]}
+#: Tables whose rows show once their load is committed.
+LOADED = ("dim_date", "fact_price_history")
+COMMITS = StructType().add("load_id", StringType())
+LOAD_COUNTS = "load_id string, date_id date, inserted long, skipped long, duplicates long, rejected boolean"
+
+
+class ObservationLoad:
+    """One load of observations, step by step; nothing of it is visible before ``commit``."""
+
+    def __init__(self, warehouse: Warehouse, days: DayLoad, run_dates: DataFrame | None):
+        self.warehouse = warehouse
+        self.days = days
+        self.run_dates = run_dates
+        self.load_id = uuid.uuid4().hex
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        """Per day of the batch: inserted, skipped, duplicates and whether it is rejected."""
+        return materialise(self.days.metrics)
+
+    def write_dates(self) -> None:
+        days = self.metrics.where(~F.col("rejected")).select("date_id")
+        if self.run_dates is not None:
+            rejected = self.metrics.where(F.col("rejected")).select("date_id")
+            days = days.unionByName(self.run_dates.select("date_id").join(rejected, "date_id", "left_anti"))
+        self.warehouse._append("dim_date", date_rows(days, self.warehouse.table("dim_date")), self.load_id)
+
+    def write_facts(self) -> None:
+        self.warehouse._append("fact_price_history", self.days.facts, self.load_id)
+
+    def commit(self) -> DataFrame:
+        """Store the counts, make the load visible, and return the counts."""
+        counts = self.metrics.withColumn("load_id", F.lit(self.load_id))
+        counts.coalesce(1).write.mode("append").parquet(self.warehouse.path("load_counts"))
+        self.warehouse._commit(self.load_id)
+        return self.metrics
 
 
 class Warehouse:
@@ -41,19 +81,39 @@ class Warehouse:
 
         ``mode('ignore')`` leaves an existing table exactly as it is.
         """
-        for name, schema in STAR_TABLES.items():
+        for name, schema in {**STAR_TABLES, "commits": COMMITS}.items():
             empty = self.spark.createDataFrame([], schema)
+            if name in LOADED:
+                empty = empty.withColumn("load_id", F.lit(""))
             writer = empty.write.mode("ignore")
             if name in PARTITIONS:
                 writer = writer.partitionBy(*PARTITIONS[name])
             writer.parquet(self.path(name))
 
     def table(self, name: str) -> DataFrame:
-        """A star table read back by its declared schema."""
-        return self.spark.read.schema(STAR_TABLES[name]).parquet(self.path(name))
-
-    def _append(self, name: str, rows: DataFrame) -> None:
+        """A star table read back by its declared schema, without rows of unfinished loads."""
+        schema = STAR_TABLES[name]
+        if name not in LOADED:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        tagged = StructType([*schema.fields, *COMMITS.fields])
+        rows = self.spark.read.schema(tagged).parquet(self.path(name))
+        commits = self.spark.read.schema(COMMITS).parquet(self.path("commits"))
+        return rows.join(commits, "load_id", "left_semi").select(*schema.fieldNames())
+
+    def load_counts(self) -> DataFrame:
+        """What every committed load reported: per load and day, its counts and its rejection."""
+        counts = self.spark.read.schema(LOAD_COUNTS).parquet(self.path("load_counts"))
+        commits = self.spark.read.schema(COMMITS).parquet(self.path("commits"))
+        return counts.join(commits, "load_id", "left_semi")
+
+    def _commit(self, load_id: str) -> None:
+        row = self.spark.range(1, numPartitions=1).select(F.lit(load_id).alias("load_id"))
+        row.write.mode("append").parquet(self.path("commits"))
+
+    def _append(self, name: str, rows: DataFrame, load_id: str | None = None) -> None:
         rows = rows.select(*STAR_TABLES[name].fieldNames())
+        if name in LOADED:
+            rows = rows.withColumn("load_id", F.lit(load_id))
         writer = rows.write.mode("append")
         if name in PARTITIONS:
             # Rebalance lets adaptive execution split a heavy day over several writers and
@@ -114,24 +174,19 @@ class Warehouse:
         Existing facts count as duplicates, so a rerun inserts nothing. ``run_dates``
         (column ``date_id``) adds date rows for requested days without observations.
         """
-        load: DayLoad = load_days(
-            observations,
-            self.table("dim_product"),
-            self.table("fact_price_history"),
-            materialise_digest=True,
-        )
-        # The tagged digest is checkpointed inside load_days after the existing-fact lookup,
-        # so the facts and counts below are cheap re-reads of one evaluation.
-        facts = load.facts
-        metrics = load.metrics
-        days = metrics.where(~F.col("rejected")).select("date_id")
-        if run_dates is not None:
-            rejected = metrics.where(F.col("rejected")).select("date_id")
-            days = days.unionByName(run_dates.select("date_id").join(rejected, "date_id", "left_anti"))
-        new_dates = materialise(date_rows(days, self.table("dim_date")))
-        self._append("dim_date", new_dates)
-        self._append("fact_price_history", facts)
-        return metrics
+        load = self.begin_load(observations, run_dates)
+        load.write_dates()
+        load.write_facts()
+        return load.commit()
+
+    def begin_load(self, observations: DataFrame, run_dates: DataFrame | None = None) -> ObservationLoad:
+        """Decide what a load of ``observations`` adds, and write nothing yet.
+
+        The tagged digest is checkpointed after the lookup of existing facts, so facts and
+        counts are cheap reads of one evaluation.
+        """
+        products, facts = self.table("dim_product"), self.table("fact_price_history")
+        return ObservationLoad(self, load_days(observations, products, facts, materialise_digest=True), run_dates)
 
     def add_dates(self, days: DataFrame) -> DataFrame:
         """Append calendar rows for the distinct ``date_id`` of ``days`` not yet present.
@@ -139,15 +194,17 @@ class Warehouse:
         Returns the rows that were added.
         """
         new_dates = materialise(date_rows(days, self.table("dim_date")))
-        self._append("dim_date", new_dates)
+        load_id = uuid.uuid4().hex
+        self._append("dim_date", new_dates, load_id)
+        self._commit(load_id)
         return new_dates
 
     def append_loaded(self, facts: DataFrame, dates: DataFrame) -> None:
-        """Append already-validated fact and date rows (date rows first)."""
-        new_dates = materialise(date_rows(dates, self.table("dim_date")))
-        facts = materialise(facts)
-        self._append("dim_date", new_dates)
-        self._append("fact_price_history", facts)
+        """Append already-validated fact and date rows as one load."""
+        load_id = uuid.uuid4().hex
+        self._append("dim_date", date_rows(dates, self.table("dim_date")), load_id)
+        self._append("fact_price_history", facts, load_id)
+        self._commit(load_id)
 
     def facts_with_sku(self) -> DataFrame:
         """The fact table with each fact's SKU."""
