@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.operators import catalog, quality, reports, sketches, timeseries
+from pricemart.operators import catalog, price_review, quality, reports, sketches, timeseries
 from pricemart.operators.dispatch import dispatch_runs
 from pricemart.operators.facts import (
     load_days,
@@ -57,7 +57,7 @@ def history_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Every product observed on the latest loaded day, by category and price."""
-    return reports.latest_snapshot(_model(spark, root).materialise_facts())
+    return reports.latest_snapshot(_model(spark, root).of_latest_day())
 
 
 def price_movers(spark: SparkSession, root: str) -> DataFrame:
@@ -176,6 +176,23 @@ def price_ewma(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.price_ewma(_model(spark, root).facts)
 
 
+def suspect_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Facts priced at or below zero, or far from the product's recent level."""
+    return price_review.suspect_prices(_model(spark, root).facts)
+
+
+def real_promo_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """Each promotion's lowest price against the product's lowest price in the 30 days before."""
+    model = _model(spark, root).materialise_facts()
+    return price_review.real_promo_cuts(model.facts, model.product_attributes())
+
+
+def matched_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price index per subcategory that compares each product only with itself."""
+    model = _model(spark, root)
+    return price_review.matched_price_index(model.facts, model.product_attributes())
+
+
 def observation_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per product: days without a fact between its first and last fact, and the longest gap."""
     return timeseries.observation_gaps(_model(spark, root).facts)
@@ -397,6 +414,9 @@ def _warehouse(spark: SparkSession, root: str, purpose: str) -> Warehouse:
 def warehouse_setup(spark: SparkSession, root: str) -> DataFrame:
     """Catalog feed loaded into the on-disk dimensions; every product with its brand and category."""
     wh = _warehouse(spark, root, "warehouse")
+    wh.row_counts().where(F.col("table_name").isin("dim_brand", "dim_category", "dim_product")).write.parquet(
+        wh.path("row_counts")
+    )
     stored = StoredStar(wh.table("dim_product"), wh.table("dim_brand"), wh.table("dim_category"), wh.table("fact_price_history"))
     return stored.product_attributes().join(
         wh.table("dim_product").select("product_id", "first_seen", "is_active"), "product_id"
@@ -453,6 +473,45 @@ def snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
     return wh.facts_with_sku().select(*FACT_OUTPUT)
 
 
+def interrupted_load_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Two loads of the whole feed, the first broken off on every first day of a month.
+
+    Per pass and day: the outcome, the load's counts, and what a reader sees of the day once
+    the pass is over. Interrupted days show neither date row nor facts until the second pass.
+    """
+    wh = _warehouse(spark, root, "recovery")
+    obs = snapshot_observations(feeds.price_snapshots(spark, root))
+    breaks_off = F.dayofmonth("date_id") == 1
+
+    broken = wh.begin_load(obs.where(breaks_off))
+    broken.write_dates()
+    first = wh.load_observations(obs.where(~breaks_off)).withColumn("broken", F.lit(False))
+    first = first.unionByName(broken.metrics.withColumn("broken", F.lit(True)))
+    after_first = _seen_after(wh, 1, first)
+    second = wh.load_observations(obs).withColumn("broken", F.lit(False))
+    return after_first.unionByName(_seen_after(wh, 2, second))
+
+
+def _seen_after(wh: Warehouse, pass_no: int, metrics: DataFrame) -> DataFrame:
+    """The counts of a pass beside the date rows and facts that are visible now."""
+    dates = wh.table("dim_date").select("date_id", F.lit(True).alias("dated"))
+    facts = wh.table("fact_price_history").groupBy("date_id").agg(F.count("*").alias("n"))
+    broken = F.col("broken") & ~F.col("rejected")
+    outcome = F.when(F.col("rejected"), "rejected").when(broken, "interrupted").otherwise("loaded")
+    counts = [F.when(broken, F.lit(0)).otherwise(F.col(c)).cast("bigint").alias(c) for c in ("inserted", "skipped", "duplicates")]
+    seen = metrics.join(dates, "date_id", "left").join(facts, "date_id", "left")
+    return materialise(
+        seen.select(
+            F.lit(pass_no).alias("pass_no"),
+            "date_id",
+            outcome.alias("outcome"),
+            *counts,
+            F.coalesce("dated", F.lit(False)).alias("has_date_row"),
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("n_facts"),
+        )
+    )
+
+
 def star_tables(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the five star tables after creating and filling them on disk."""
     wh = _warehouse(spark, root, "star")
@@ -560,4 +619,6 @@ def analysis_export(spark: SparkSession, root: str) -> DataFrame:
     wh.load_observations(snapshot_observations(feeds.price_snapshots(spark, root)))
     stored = StoredStar(wh.table("dim_product"), wh.table("dim_brand"), wh.table("dim_category"), wh.table("fact_price_history"))
     result = export_reports(spark, stored, wh.path("exports"))
+    result.summary.write.json(wh.path("history_summary"))
+    result.highlights.write.json(wh.path("report_highlights"))
     return result.files

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricemart.session import materialise
 from pricemart.operators.dimensions import CatalogDimensions
@@ -84,6 +85,19 @@ class StarModel:
         self._facts_materialised = materialise(self.load.facts)
         return self
 
+    def of_latest_day(self) -> "StarModel":
+        """The same catalog with the observations of the latest loaded day only.
+
+        Finding the day reads three columns and writes nothing; the day itself is then a
+        filter that reaches the scan.
+        """
+        known = self.observations.join(self.product_attributes().select("sku"), "sku", "left_semi")
+        loaded = known.groupBy("date_id").agg(F.count_if(F.col("price").isNull()).alias("bad")).where("bad = 0")
+        day = loaded.agg(F.max("date_id")).first()[0]
+        latest = StarModel(self.catalog_lines, self.observations.where(F.col("date_id") == F.lit(day).cast("date")))
+        latest._attributes = self._attributes
+        return latest
+
     @property
     def dates(self) -> DataFrame:
         return date_rows(self.load.loaded_days)

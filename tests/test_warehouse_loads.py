@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from pricemart import jobs
 from pricemart.operators.facts import snapshot_observations
 from pricemart.plans.warehouse import Warehouse
 from pricemart.sources import feeds
@@ -94,6 +95,34 @@ def test_day_split_or_order_gives_the_same_facts(spark, sf0001):
     assert sorted(one.table("fact_price_history").collect()) == sorted(two.table("fact_price_history").collect())
 
 
+def test_a_load_that_breaks_off_shows_nothing(spark):
+    wh = fresh(spark)
+    wh.load_catalog(fixtures.catalog_lines(spark))
+    broken = wh.begin_load(fixtures.observations(spark))
+    broken.write_dates()
+    broken.write_facts()
+    assert counts(wh)["dim_date"] == 0 and counts(wh)["fact_price_history"] == 0
+    wh.load_observations(fixtures.observations(spark))
+    assert counts(wh)["dim_date"] == 3 and counts(wh)["fact_price_history"] == 9
+    assert sum(r.inserted for r in wh.load_counts().collect()) == 9
+
+
+def test_second_pass_completes_interrupted_days(spark, sf0001):
+    rows = jobs.interrupted_load_recovery(spark, sf0001).collect()
+    facts = jobs.snapshot_backfill(spark, sf0001).groupBy("date_id").count().collect()
+    facts = {r.date_id: r["count"] for r in facts}
+    for r in rows:
+        shown = r.outcome == "loaded"
+        assert r.has_date_row == shown
+        assert r.n_facts == (facts.get(r.date_id, 0) if shown else 0)
+        if r.pass_no == 1:
+            assert (r.date_id.day == 1 and r.outcome != "loaded") or r.outcome != "interrupted"
+            assert r.outcome == "rejected" or r.inserted == r.n_facts
+        elif r.outcome == "loaded":
+            assert r.inserted == (r.n_facts if r.date_id.day == 1 else 0)
+    assert {r.outcome for r in rows} == {"loaded", "interrupted", "rejected"}
+
+
 def test_metrics_balance(spark, sf0001):
     wh = fresh(spark)
     wh.load_catalog(feeds.catalog_feed(spark, sf0001))
