@@ -6,6 +6,8 @@ per day of one product. Medians and comparisons are exact, in integer cents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -27,11 +29,19 @@ def _days_before(days: int, *keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.unix_date("date_id")).rangeBetween(-days, -1)
 
 
+def _given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of ``value``, which is computed once, however often ``result`` names it."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
 def _twice_median(values: Column) -> Column:
     """Two times the median of an array of integers, exactly; null for an empty one."""
-    ordered, n = F.sort_array(values), F.size(values)
-    middle = F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))
-    return F.when(n > 0, middle)
+
+    def middle(ordered: Column) -> Column:
+        n = F.size(ordered)
+        return F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))
+
+    return _given(F.sort_array(values), middle)
 
 
 def suspect_prices(facts: DataFrame) -> DataFrame:
@@ -43,10 +53,14 @@ def suspect_prices(facts: DataFrame) -> DataFrame:
     price = cents("price")
     history = F.collect_list(price).over(_days_before(LEVEL_DAYS, "product_id", "on_sale"))
     rows = facts.select("sku", "date_id", "price", "on_sale", price.alias("cents"), history.alias("history"))
-    rows = rows.withColumn("level2", _twice_median(F.col("history")))
-    distances = F.transform("history", lambda p: F.abs(p * 2 - F.col("level2")))
-    rows = rows.withColumn("spread4", _twice_median(distances))
-    far = F.abs(F.col("cents") * 2 - F.col("level2")) * 2 > F.col("spread4") * MAX_SPREADS
+
+    def level_and_spread(level2: Column) -> Column:
+        distances = F.transform("history", lambda p: F.abs(p * 2 - level2))
+        return F.struct(level2.alias("level2"), _twice_median(distances).alias("spread4"))
+
+    rows = rows.withColumn("usual", _given(_twice_median(F.col("history")), level_and_spread))
+    level2, spread4 = F.col("usual.level2"), F.col("usual.spread4")
+    far = F.abs(F.col("cents") * 2 - level2) * 2 > spread4 * MAX_SPREADS
     n = F.size("history")
     return rows.where((F.col("cents") <= 0) | ((n >= MIN_HISTORY) & far)).select(
         "sku",
@@ -54,8 +68,8 @@ def suspect_prices(facts: DataFrame) -> DataFrame:
         "price",
         "on_sale",
         n.cast("bigint").alias("n_history"),
-        (F.col("level2") / 200.0).alias("level"),
-        (F.col("spread4") / 400.0).alias("spread"),
+        (level2 / 200.0).alias("level"),
+        (spread4 / 400.0).alias("spread"),
     )
 
 
