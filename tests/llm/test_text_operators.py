@@ -54,6 +54,16 @@ def test_jaccard_groups_equal_brute_force(spark, k, percent):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_jaccard_links_beside_a_group_that_quotes_both(spark):
+    some = lambda name, n: [f"{name}{i}" for i in range(n)]
+    quoted, plain, other = some("quoted", 7), some("plain", 93), some("other", 293)
+    rows = [(1, quoted + plain), (2, quoted + plain + some("rare", 10))]
+    rows += [(i, quoted + other + some(f"own{i}x", 2)) for i in (3, 4, 5)]
+    rows += [(6, (plain + other) * 12 + some("single", 100))]  # makes all but the quoted words common
+    found = jaccard_groups(frame(spark, [(i, " ".join(t), "x", "s") for i, t in rows]), shingle_words=1, threshold_percent=85)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 3, 6: 6}
+
+
 def test_jaccard_groups_of_empty_and_nameless_documents(spark):
     assert jaccard_groups(frame(spark, []).limit(0)).count() == 0
     rows = [(None, "a b c d e f", "x", "s"), (3, "a b c d e f", "x", "s"), (3, "a b c d e f", "x", "s"), (2, "A b c d e f", "x", "s")]
