@@ -1,11 +1,12 @@
-"""Remove repeated lines across documents, also those that differ by one edit.
-
-Lines that are at most one insertion, deletion or replacement apart have one of two halves in
-common (the number of allowed edits plus one). The half with the edit is split once more, and
-one of its halves is in common too. So a line is indexed under its length and all of its text
-except one quarter, for each quarter, and is looked up under the same keys and, one character
-shorter, with what follows the quarter shifted by one. Pairs found are verified by banded
-edit distance. All of this runs as built-in Spark functions.
+"""Remove repeated lines across documents, also those that differ by a few edits.
+
+A line may differ by one insertion, deletion or replacement, and by one more each time its
+length doubles. With ``k`` edits allowed, a line is cut into ``k + 1`` segments, half of them
+counted from its start and half from its end. One half of a similar line has fewer edits than
+segments, so some segment of it is whole, with as many edits before it as segments. It has moved by no
+more characters than that, and is looked up at these places. Segments have one size for all
+lines of a band of lengths; lines just above a band are looked up there too. Pairs found are
+verified by banded edit distance. All of this runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -15,15 +16,36 @@ from pyspark.sql import functions as F
 
 from pricemart.llm.storage import small_side, stored
 
-QUARTERS = 4
+#: Bands for each doubling of the length.
+BANDS = 4
 
 
-def _without(quarter: int, shift: int) -> Column:
-    """Hash of a line but for one quarter, as a line of ``shift`` characters less has them."""
-    size = F.col("n") - shift
-    start, after = (F.floor(size * q / QUARTERS).cast("int") for q in (quarter, quarter + 1))
-    before = F.substring("line", F.lit(1), start)
-    return F.xxhash64(F.lit(quarter), size, before, F.substring("line", after + 1 + shift, F.col("n")))
+def allowed_edits(n: Column, min_chars: int) -> Column:
+    """One edit from ``min_chars`` characters on, and one more for each doubling."""
+    return F.length(F.bin(F.floor(n / min_chars)))
+
+
+def _band(n: Column, min_chars: int) -> Column:
+    """The least length in the band of lines of ``n`` characters."""
+    base = F.lit(min_chars) * F.pow(F.lit(2), allowed_edits(n, min_chars) - 1)
+    return (base + F.ceil(F.floor((n - base) * BANDS / base) * base / BANDS)).cast("int")
+
+
+def _segments(edits: Column, band: Column, moved: bool) -> Column:
+    """Hashes of a line's segments by the sizes of a band, also at the places they may move to."""
+    size = F.floor(band / (edits + 1)).cast("int")
+    left = F.floor((edits + 2) / 2).cast("int")
+
+    def one(i: Column, shift: Column) -> Column:
+        start = F.when(i < left, i * size + shift).otherwise(F.col("n") - (i - left + 1) * size + shift)
+        return F.xxhash64(band, i, F.substring("line", start + 1, size))
+
+    def places(i: Column) -> Column:
+        far = F.when(i < left, i).otherwise(i - left)
+        return F.transform(F.sequence(-far, far), lambda shift: one(i, shift))
+
+    numbers = F.sequence(F.lit(0), edits)
+    return F.flatten(F.transform(numbers, places)) if moved else F.transform(numbers, lambda i: one(i, F.lit(0)))
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -32,15 +54,27 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
-    """Find every line that equals an earlier line or is one edit away from one.
+    """Find every line that equals an earlier line or is a few edits away from one.
 
     ``docs`` has ``id`` and ``text``. Earlier means a smaller id, or a smaller line number in
     the same document. Returns ``id`` and ``line_no`` (from 0). Lines of fewer than
-    ``min_chars`` characters are never repeats.
+    ``min_chars`` characters (4 at least) are never repeats. The shorter line of a pair decides how many edits are allowed.
     """
-    keys = F.array(*[_without(q, 0) for q in range(QUARTERS)], *[_without(q, 1) for q in range(QUARTERS)])
-    lines = _lines(docs, min_chars).select(
-        "id", "line_no", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"), keys.alias("keys")
+    if min_chars < 4:
+        raise ValueError("min_chars must be 4 at least")
+    band, edits = F.col("band"), F.col("edits")
+    lines = _lines(docs, min_chars).withColumns({"band": _band(F.col("n"), min_chars), "edits": allowed_edits(F.col("n"), min_chars)})
+    below, fewer = _band(band - 1, min_chars), allowed_edits(band - 1, min_chars)
+    long = F.col("n") >= min_chars
+    lines = lines.select(
+        "id",
+        "line_no",
+        "n",
+        F.xxhash64("line").alias("h"),
+        F.xxhash64(F.lit(1), "line").alias("g"),
+        F.when(long, _segments(edits, band, False)).alias("held"),
+        F.when(long, _segments(edits, band, True)).alias("sought"),
+        F.when((band > min_chars) & (F.col("n") - fewer < band), _segments(fewer, below, True)).alias("below"),
     )
     lines = stored(lines, "line-keys")
     firsts = lines.groupBy("h", "g").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("copies"))
@@ -49,11 +83,13 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     copies = stored(copies.select("id", "line_no"), "line-copies")
 
     # Only the first of equal lines is compared with other lines.
-    alone = lines.join(copies, ["id", "line_no"], "left_anti")
-    spread = alone.select(F.struct("id", "line_no").alias("at"), F.posexplode("keys").alias("kind", "key"))
-    held = spread.where(F.col("kind") < QUARTERS).select("key", F.col("at").alias("a"))
-    sought = spread.select("key", F.col("at").alias("b"), (F.col("kind") < QUARTERS).alias("same_length"))
-    pairs = held.join(sought, "key").where((F.col("a") < F.col("b")) | (~F.col("same_length") & (F.col("a") > F.col("b"))))
+    alone = lines.join(copies, ["id", "line_no"], "left_anti").withColumn("at", F.struct("id", "line_no"))
+    held = alone.select(F.explode("held").alias("key"), F.col("at").alias("a"), F.col("n").alias("n_a"))
+    place = [F.col("at").alias("b"), F.col("n").alias("n_b")]
+    sought = alone.select(F.explode("sought").alias("key"), *place, F.lit(True).alias("same_band"))
+    sought = sought.unionByName(alone.select(F.explode("below").alias("key"), *place, F.lit(False).alias("same_band")))
+    close = F.abs(F.col("n_a") - F.col("n_b")) <= allowed_edits(F.least("n_a", "n_b"), min_chars)
+    pairs = held.join(sought, "key").where(close & ((F.col("a") < F.col("b")) | (~F.col("same_band") & (F.col("a") > F.col("b")))))
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().select("at.*")
@@ -63,7 +99,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     texts = stored(texts.select(F.struct("id", "line_no").alias("at"), "line"), "line-texts")
     near = pairs.join(texts.select(F.col("at").alias("a"), F.col("line").alias("x")), "a")
     near = near.join(texts.select(F.col("at").alias("b"), F.col("line").alias("y")), "b")
-    near = near.where(F.levenshtein("x", "y", 1) >= 0).select("b.*").distinct()
+    near = near.withColumn("edits", allowed_edits(F.least(F.length("x"), F.length("y")), min_chars))
+    near = near.where(F.expr("levenshtein(x, y, edits) >= 0")).select("b.*").distinct()
     return copies.unionByName(near)
 
 

@@ -89,22 +89,29 @@ def test_fingerprints_follow_edits(spark):
     assert fingerprint_edits(frame(spark, []).limit(0)).count() == 0
 
 
-def within_one_edit(a, b):
-    if a == b:
-        return True
-    if len(a) > len(b):
-        a, b = b, a
-    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return len(b) - len(a) <= 1 and (a[i:] == b[i + 1 :] if len(a) < len(b) else a[i + 1 :] == b[i + 1 :])
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
+def repeats(a, b, min_chars):
+    """Equal, or one edit apart, and one more for each doubling of the length."""
+    least = min(len(a), len(b))
+    edits = (least // min_chars).bit_length()
+    return a == b or (edits > 0 and abs(len(a) - len(b)) <= edits and edit_distance(a, b) <= edits)
 
 
 def test_repeated_lines_equal_brute_force(spark):
     pick, lines, docs = random.Random(5), [], []
-    for i in range(40):
+    for i in range(80):
         own = []
         for _ in range(pick.randint(0, 6)):
-            line = pick.choice(lines) if lines and pick.random() < 0.6 else "".join(pick.choice("abcé ") for _ in range(pick.randint(5, 40)))
-            for _ in range(pick.choice([0, 0, 1, 2])):
+            line = pick.choice(lines) if lines and pick.random() < 0.6 else "".join(pick.choice("abcé ") for _ in range(pick.choice([5, 9, 12, 16, 23, 24, 31, 40, 49, 100, 200])))
+            for _ in range(pick.choice([0, 0, 1, 2, 3, 4, 5])):
                 at = pick.randrange(len(line))
                 line = line[:at] + pick.choice(["", "x", "xy"]) + line[at + pick.randint(0, 1) :]
             lines.append(line)
@@ -115,10 +122,9 @@ def test_repeated_lines_equal_brute_force(spark):
     for i, text, _, _ in docs[:-1]:
         kept = []
         for line in [] if text is None else text.split("\n"):
-            if len(line) < 12 or not any(within_one_edit(line, other) for other in seen):
+            if len(line) < 12 or not any(repeats(line, other, 12) for other in seen):
                 kept.append(line)
-            if len(line) >= 12:
-                seen.append(line)
+            seen.append(line)
         want[i] = None if text is None else "\n".join(kept)
     want[None] = docs[-1][1]
     found = drop_repeated_lines(frame(spark, docs), min_chars=12)
