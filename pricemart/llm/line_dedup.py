@@ -48,9 +48,9 @@ def _segments(edits: Column, band: Column, moved: bool) -> Column:
     return F.flatten(F.transform(numbers, places)) if moved else F.transform(numbers, lambda i: one(i, F.lit(0)))
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("n", F.length("line")).where(F.col("n") >= min_chars)
+    return lines.withColumn("n", F.length("line")).where(F.col("line").rlike("\\S"))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
@@ -58,12 +58,13 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 
     ``docs`` has ``id`` and ``text``. Earlier means a smaller id, or a smaller line number in
     the same document. Returns ``id`` and ``line_no`` (from 0). Lines of fewer than
-    ``min_chars`` characters (4 at least) are never repeats. The shorter line of a pair decides how many edits are allowed.
+    ``min_chars`` characters (4 at least) are repeats only of equal lines, and blank lines
+    never. The shorter line of a pair decides how many edits are allowed.
     """
     if min_chars < 4:
         raise ValueError("min_chars must be 4 at least")
     band, edits = F.col("band"), F.col("edits")
-    lines = _lines(docs, min_chars).withColumns({"band": _band(F.col("n"), min_chars), "edits": allowed_edits(F.col("n"), min_chars)})
+    lines = _lines(docs).withColumns({"band": _band(F.col("n"), min_chars), "edits": allowed_edits(F.col("n"), min_chars)})
     below, fewer = _band(band - 1, min_chars), allowed_edits(band - 1, min_chars)
     long = F.col("n") >= min_chars
     lines = lines.select(
@@ -95,7 +96,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().select("at.*")
     wanted = small_side(stored(wanted, "line-places"))
     texts = docs.join(small_side(stored(wanted.select("id").distinct(), "line-documents")), "id", "left_semi")
-    texts = _lines(texts, min_chars).join(wanted, ["id", "line_no"], "left_semi")
+    texts = _lines(texts).join(wanted, ["id", "line_no"], "left_semi")
     texts = stored(texts.select(F.struct("id", "line_no").alias("at"), "line"), "line-texts")
     near = pairs.join(texts.select(F.col("at").alias("a"), F.col("line").alias("x")), "a")
     near = near.join(texts.select(F.col("at").alias("b"), F.col("line").alias("y")), "b")

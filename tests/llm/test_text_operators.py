@@ -122,7 +122,7 @@ def test_repeated_lines_equal_brute_force(spark):
     for i, text, _, _ in docs[:-1]:
         kept = []
         for line in [] if text is None else text.split("\n"):
-            if len(line) < 12 or not any(repeats(line, other, 12) for other in seen):
+            if not line.strip() or not any(repeats(line, other, 12) for other in seen):
                 kept.append(line)
             seen.append(line)
         want[i] = None if text is None else "\n".join(kept)
