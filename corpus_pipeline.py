@@ -17,9 +17,9 @@ from pricemart.llm.storage import small_side, stored
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language, and name the language of those that lack it."""
+    """Drop documents in no known language, and name the language of all others by their text."""
     found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

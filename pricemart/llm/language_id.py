@@ -3,7 +3,8 @@
 Every word has features of its own (the whole word, its first and last letters, all runs of
 three bytes). Learned transitions say how likely the next word stays in the same language.
 Forward-backward gives each word's probabilities, also in texts that switch languages. A
-text's language is the one with the largest share of its words.
+text's language is the one with the largest share of its words. A text whose runs of letters are
+far rarer than is usual in the languages of its words is in none that was learned.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ ROWS = 1 << 15
 #: A chain ends with its line, or after so many words, where the next chain begins.
 CHAIN = 256
 UNKNOWN = "und"
+#: In a learned language, the runs of three letters are at most so much rarer than usual, on
+#: average (natural logarithm), and in short texts by chance so much more, over the root of their number.
+RARER, BY_CHANCE = 2.0, 4.0
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
@@ -59,7 +63,10 @@ class Words:
             self._row(last[0] + 256 * last[1] + 65536 * last[2]),
         ]
         self.triples = self._row(wide[2:-4] + 256 * wide[3:-3] + 65536 * wide[4:-2])
-        letters = np.concatenate([[0], np.cumsum(_LETTER[data], dtype=np.int64)])
+        letter = _LETTER[data]
+        edge = np.concatenate([[True], letter | white, [True]])
+        self.plain = letter & edge[:-2] & edge[2:]  # triples without digits and signs
+        letters = np.concatenate([[0], np.cumsum(letter, dtype=np.int64)])
         self.lettered = letters[stop] > letters[begins]
         # Chains: a new one at each text, after each line break and after CHAIN words.
         n = len(begins)
@@ -84,6 +91,7 @@ class LanguageField:
         self.labels = labels
         self.tables = np.zeros((6, ROWS, len(labels)), np.float32)
         self.moves = np.eye(len(labels)) * 2.0
+        self.usual = np.zeros((ROWS, len(labels)), np.float32)
 
     def weights(self, words: Words) -> np.ndarray:
         """The sum of each word's feature weights for each label."""
@@ -134,6 +142,13 @@ class LanguageField:
         """
         random = np.random.default_rng(seed)
         k = len(self.labels)
+        for label in range(k):
+            data = np.frombuffer("\n".join(t for t, own in zip(texts, labels) if own == label).encode(), np.uint8)
+            words = Words(data, np.array([0, len(data)]))
+            seen = np.bincount(words.triples[words.plain], minlength=ROWS).astype(float)
+            seen += max(seen.sum(), 1.0) / 100 / ROWS  # a hundredth for runs that the sample lacks
+            seen /= seen.sum()
+            self.usual[:, label] = np.log(seen) - (seen * np.log(seen)).sum()
         pieces, marks, sizes = [], [], []
         for text, label in zip(texts, labels):
             words = text.split()
@@ -172,6 +187,15 @@ class LanguageField:
                     self.tables[kind] += (rate / (1 if kind < 5 else 4) * slope / np.sqrt(tables[kind])).astype(np.float32)
         return self
 
+    def explained(self, words: Words, found: np.ndarray) -> np.ndarray:
+        """Whether each text's runs of letters are usual in the likeliest languages of its words."""
+        at = np.flatnonzero(words.plain)
+        word = np.searchsorted(words.begins, at, side="right") - 1
+        sums = np.concatenate([[0.0], np.cumsum(self.usual[words.triples[at], found.argmax(axis=1)[word]], dtype=float)])
+        bounds = np.searchsorted(word, words.ends)
+        n = np.diff(bounds)
+        return np.diff(sums[bounds]) >= -RARER * n - BY_CHANCE * np.sqrt(n)
+
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text, and its share of the text's words."""
         names, scores = [], []
@@ -181,8 +205,8 @@ class LanguageField:
             total = np.concatenate([np.zeros((1, len(self.labels))), np.cumsum(found * words.lettered[:, None], axis=0)])
             share = total[words.ends[1:]] - total[words.ends[:-1]]
             count = share.sum(axis=1)
-            for row, n in zip(share, count):
-                best = int(row.argmax()) if n > 0.5 else -1
+            for row, n, known in zip(share, count, self.explained(words, found)):
+                best = int(row.argmax()) if n > 0.5 and known else -1
                 names.append(self.labels[best] if best >= 0 else UNKNOWN)
                 scores.append(min(1.0, float(row[best] / n)) if best >= 0 else 0.0)
         return names, np.array(scores)
@@ -214,8 +238,8 @@ def learn_languages(
 def identify_languages(docs: DataFrame, field: LanguageField, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every document, from its whole text.
 
-    Null texts and texts without letters get ``und`` and 0. Columns of these names are
-    replaced; all others stay.
+    Null texts, texts without letters and texts in no learned language get ``und`` and 0.
+    Columns of these names are replaced; all others stay.
     """
     model = docs.sparkSession.sparkContext.broadcast(field)
     docs = docs.drop("lang_pred", "score")

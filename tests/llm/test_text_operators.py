@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import in_known_language
 from pricemart.llm.fingerprint import fingerprint_edits
 from pricemart.llm.jaccard_join import jaccard_groups
 from pricemart.llm.language_id import identify_languages, learn_languages
@@ -146,6 +147,22 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert identify_languages(frame(spark, rows), learn_languages(train.limit(0))).where("lang_pred = 'und'").count() == 5
 
 
+def test_texts_in_no_learned_language(spark):
+    pick = random.Random(6)
+    speech = {"aa": ["lora", "mika", "sona", "tela", "rami"], "bb": ["grusk", "brund", "stolk", "frint", "dwerg"], "cc": ["ywxua", "quuzy", "xhocvu", "zzyjip"]}
+    say = lambda lang, n: " ".join(pick.choice(speech[lang]) for _ in range(n))
+    rows = [(i, say(lang, 40), lang, "s") for i, lang in enumerate(["aa", "bb"] * 40)]
+    rows += [(100 + i, say("aa", n), None, "s") for i, n in enumerate([3, 30, 300])] + [(110, say("aa", 15) + " " + say("bb", 15), None, "s")]
+    rows += [(200 + i, say("cc", n), None, "s") for i, n in enumerate([30, 300])]
+    docs = frame(spark, rows).withColumn("n_chars", F.length("text"))
+    kept = {r["doc_id"]: r["lang"] for r in in_known_language(spark, docs, "").collect()}
+    assert set(kept) == {r[0] for r in rows if r[0] < 200}
+    assert all(kept[i] == lang for i, _, lang, _ in rows if lang) and kept[100] == kept[101] == kept[102] == "aa"
+    field = learn_languages(docs)
+    wrong = identify_languages(frame(spark, [(1, say("aa", 30), "bb", "s")]), field).first()
+    assert wrong["lang_pred"] == "aa"
+
+
 def test_quality_of_held_out_texts(spark):
     pick = random.Random(4)
     good = lambda: " ".join("".join(pick.choice("aeilnorst") for _ in range(pick.randint(2, 8))) for _ in range(50)) + "."
