@@ -34,6 +34,16 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to letters: not those of signs like ``«``, ``–``, ``€`` or emoji."""
+    after = np.append(data[1:], np.uint8(0))
+    pair, triple, four = data == 0xC2, (data == 0xE2) & (after < 0xB0), (data == 0xF0) & (after == 0x9F)
+    signs = pair | triple | four
+    for i, lead in enumerate([pair | triple | four, triple | four, four], 1):
+        signs[i:] |= lead[:-i]
+    return _LETTER[data] & ~signs
+
+
 class Words:
     """The words of a run of texts, their features and the chains they form."""
 
@@ -63,7 +73,7 @@ class Words:
             self._row(last[0] + 256 * last[1] + 65536 * last[2]),
         ]
         self.triples = self._row(wide[2:-4] + 256 * wide[3:-3] + 65536 * wide[4:-2])
-        letter = _LETTER[data]
+        letter = _letters(data)
         edge = np.concatenate([[True], letter | white, [True]])
         self.plain = letter & edge[:-2] & edge[2:]  # triples without digits and signs
         letters = np.concatenate([[0], np.cumsum(letter, dtype=np.int64)])
@@ -251,4 +261,6 @@ def identify_languages(docs: DataFrame, field: LanguageField, text_col: str = "t
             yield pa.record_batch([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"])
 
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.mapInArrow(predict, schema)
+    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    named = {"lang_pred": F.when(lettered, F.col("lang_pred")).otherwise(UNKNOWN), "score": F.when(lettered, F.col("score")).otherwise(0.0)}
+    return docs.mapInArrow(predict, schema).withColumns(named)

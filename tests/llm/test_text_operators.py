@@ -163,6 +163,13 @@ def test_texts_in_no_learned_language(spark):
     assert wrong["lang_pred"] == "aa"
 
 
+def test_signs_beyond_ascii_are_no_language(spark):
+    field = learn_languages(frame(spark, [(i, "lora mika sona " * 9, "aa", "s") for i in range(9)]))
+    signs = ["12 – 14 €", "• • •", "😀 5 → 6", "«…»"]
+    found = identify_languages(frame(spark, [(i, t, None, "s") for i, t in enumerate([*signs, "• lora mika"])]), field).collect()
+    assert [(r["lang_pred"], r["score"] > 0) for r in sorted(found, key=lambda r: r["doc_id"])] == [("und", False)] * 4 + [("aa", True)]
+
+
 def test_quality_of_held_out_texts(spark):
     pick = random.Random(4)
     good = lambda: " ".join("".join(pick.choice("aeilnorst") for _ in range(pick.randint(2, 8))) for _ in range(50)) + "."
