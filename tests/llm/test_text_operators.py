@@ -66,7 +66,8 @@ def test_jaccard_links_beside_a_group_that_quotes_both(spark):
 
 
 def test_jaccard_groups_of_empty_and_nameless_documents(spark):
-    assert jaccard_groups(frame(spark, []).limit(0)).count() == 0
+    none = jaccard_groups(frame(spark, []).limit(0))
+    assert none.count() == 0 and none.columns == ["doc_id", "n_shingles", "component_id", "n_compared_links"]
     rows = [(None, "a b c d e f", "x", "s"), (3, "a b c d e f", "x", "s"), (3, "a b c d e f", "x", "s"), (2, "A b c d e f", "x", "s")]
     found = sorted((r["doc_id"] or 0, r["component_id"]) for r in jaccard_groups(frame(spark, rows)).collect())
     assert found == [(0, None), (2, 2), (3, 2), (3, 2)]
