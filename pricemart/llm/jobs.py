@@ -15,6 +15,7 @@ from pricemart.llm.line_dedup import drop_repeated_lines
 from pricemart.llm.mixture import mix_sources
 from pricemart.llm.packing import pack_documents
 from pricemart.llm.quality import quality_scores
+from pricemart.llm.token_alignment import alignment_summary
 from pricemart.llm.vector_search import nearest_by_inner_product
 
 #: English gets half of all tokens of a domain, every other language an equal share of the rest.
@@ -88,3 +89,12 @@ def pack_with(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where does each piece of each document stand in training sequences of 2048 tokens?"""
     return pack_with(table(spark, root, "documents")).drop("ids")
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How do the tokens of a byte-level and of a piece tokenizer fit together in each document?"""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        return alignment_summary(table(spark, root, "documents"), tokenizer_json, file.read())
