@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricemart.llm.disclosure import personal_data_report
 from pricemart.llm.fingerprint import fingerprint_edits
 from pricemart.llm.html_text import extract_articles
 from pricemart.llm.jaccard_join import jaccard_groups
@@ -98,3 +99,8 @@ def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None =
         tokenizer_json = file.read()
     with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         return alignment_summary(table(spark, root, "documents"), tokenizer_json, file.read())
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where do documents hold personal data, or words that would disclose it?"""
+    return personal_data_report(table(spark, root, "documents"))
