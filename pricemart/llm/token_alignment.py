@@ -169,6 +169,13 @@ def aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
     return Aligner(tokenizer_json, piece_model)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few texts at a time, as one may have thousands of tokens."""
+    for batch in batches:
+        for first in range(0, len(batch), POOL):
+            yield batch.slice(first, POOL)
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     ends = pa.array(np.cumsum([0, *map(len, rows)], dtype=np.int32))
     return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows).astype(np.int32)))
@@ -189,19 +196,17 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes, id_co
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = aligner(*model.value)
-        for batch in batches:
-            for first in range(0, len(batch), POOL):
-                part = batch.slice(first, POOL)
-                n_a, n_b, groups, links = zip(*tokens.align(part.column(1).to_pylist()))
-                exact = [own < tokens.links.size_a for own in links]
-                yield pa.record_batch(
-                    [
-                        part.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
-                        _lists([own[is_exact] for own, is_exact in zip(links, exact)]),
-                        _lists([own[~is_exact] for own, is_exact in zip(links, exact)]),
-                    ],
-                    ["id", "n_a", "n_b", "groups", "exact", "irregular"],
-                )
+        for part in _slices(batches):
+            n_a, n_b, groups, links = zip(*tokens.align(part.column(1).to_pylist()))
+            exact = [own < tokens.links.size_a for own in links]
+            yield pa.record_batch(
+                [
+                    part.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
+                    _lists([own[is_exact] for own, is_exact in zip(links, exact)]),
+                    _lists([own[~is_exact] for own, is_exact in zip(links, exact)]),
+                ],
+                ["id", "n_a", "n_b", "groups", "exact", "irregular"],
+            )
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     out = texts.mapInArrow(align, "id long, n_a long, n_b long, groups string, exact array<int>, irregular array<int>")
@@ -212,12 +217,15 @@ def link_counts(aligned: DataFrame, links: TokenLinks) -> np.ndarray:
     """How often each link stands in the corpus, by its number."""
 
     def count_exact(column: pa.Array) -> np.ndarray:
-        return np.bincount(column.flatten().to_numpy(), minlength=links.size_a)
+        total = np.zeros(links.size_a, np.int64)
+        for first in range(0, len(column), POOL):
+            np.add.at(total, column.slice(first, POOL).flatten().to_numpy(), 1)
+        return total
 
     def count_irregular(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in batches:
-            total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
+        for part in _slices(batches):
+            np.add.at(total, part.column(0).flatten().to_numpy(), 1)
         found = np.flatnonzero(total)
         yield pa.record_batch([pa.array(found), pa.array(total[found])], ["number", "n"])
 
@@ -248,7 +256,7 @@ def alignment_summary(docs: DataFrame, tokenizer_json: str, piece_model: bytes,
     weights = docs.sparkSession.sparkContext.broadcast(np.stack([counts, counts == best[links.b_of]]))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             n_links, sums = np.zeros(len(batch), np.int64), np.zeros((2, len(batch)), np.int64)
             for column in batch.columns[4:]:
                 ends = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])
