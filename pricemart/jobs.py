@@ -10,10 +10,12 @@ they read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricemart.functions.calendar import utc_date
 from pricemart.operators import catalog, price_review, quality, reports, sketches, timeseries
 from pricemart.operators.dispatch import dispatch_runs
 from pricemart.operators.facts import (
@@ -26,6 +28,7 @@ from pricemart.operators.families import connected_families, sku_name_edges
 from pricemart.operators.forecast import price_forecast as forecast_prices
 from pricemart.operators.forecast import stockout_forecast as forecast_stockouts
 from pricemart.operators.star import StarModel, StoredStar
+from pricemart.plans.compaction import compact_facts, fact_files
 from pricemart.plans.export import export_reports
 from pricemart.plans.warehouse import Warehouse
 from pricemart.session import fresh_work_dir, materialise
@@ -253,7 +256,7 @@ def unknown_skus(spark: SparkSession, root: str) -> DataFrame:
 
 def load_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per day of the feed: inserted, skipped, duplicate counts and whether the day was rejected."""
-    return _model(spark, root).load.metrics
+    return _model(spark, root).load.metrics.select("date_id", "inserted", "skipped", "duplicates", "rejected")
 
 
 def constraint_check(spark: SparkSession, root: str) -> DataFrame:
@@ -534,6 +537,27 @@ def fact_idempotent_append(
     return wh.facts_with_sku().select(*FACT_OUTPUT, F.col("price_obs_id").alias("snap_seq"))
 
 
+def _monthly_loads(spark: SparkSession, root: str, wh: Warehouse) -> Iterator[dt.date]:
+    """Load the days that nothing rejects, one run per UTC month in which rows landed."""
+    snaps = feeds.price_snapshots(spark, root)
+    rejected = quality.rejected_snapshot_days(snaps, wh.table("dim_product")).select("date_id")
+    month = F.trunc(utc_date("landed_at"), "month")
+    kept = snaps.join(rejected, "date_id", "left_anti").withColumn("month", month)
+    known = kept.join(wh.table("dim_product").select("sku"), "sku", "left_semi")
+    for (first_day,) in known.select("month").distinct().orderBy("month").collect():
+        wh.load_observations(snapshot_observations(kept.where(F.col("month") == F.lit(first_day))))
+        yield first_day
+
+
+def fact_table_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The feed loaded month by month, then its small files merged; facts and files per day."""
+    wh = _warehouse(spark, root, "compaction")
+    for _ in _monthly_loads(spark, root, wh):
+        pass
+    compact_facts(wh)
+    return fact_files(wh).groupBy("date_id").agg(F.sum("n_facts").alias("n_facts"), F.count("*").alias("n_files"))
+
+
 def daily_run_dispatch(spark: SparkSession, root: str) -> DataFrame:
     """The requested runs executed in order; each run's outcome and counts."""
     wh = _warehouse(spark, root, "dispatch")

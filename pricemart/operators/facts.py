@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.calendar import calendar_columns
+from pricemart.functions.numeric import cents
 from pricemart.session import materialise
 
 
@@ -74,8 +75,9 @@ class DayLoad:
     """The outcome of loading observations day by day.
 
     ``facts`` are the rows to append (with ``sku`` for convenience), ``metrics`` one row per
-    observed day (date_id, inserted, skipped, duplicates, rejected), and ``loaded_days`` the
-    days whose batch was not rejected, which get a date row.
+    observed day (date_id, inserted, skipped, duplicates, rejected, the rows that lack a price,
+    and the sum of prices and number on sale of what is inserted), and ``loaded_days`` the days
+    whose batch was not rejected, which get a date row.
     """
 
     facts: DataFrame
@@ -125,6 +127,9 @@ def load_days(
         F.coalesce(F.sum(F.when(~resolved, F.col("n_rows"))), F.lit(0)).alias("skipped"),
         F.coalesce(F.sum(F.when(resolved, F.col("n_rows"))), F.lit(0)).alias("_resolved_rows"),
         F.count_if(fresh).alias("_fresh"),
+        F.coalesce(F.sum(F.when(resolved, F.col("n_null_price"))), F.lit(0)).alias("n_null_price"),
+        F.coalesce(F.sum(F.when(fresh, cents("price"))), F.lit(0)).alias("_cents"),
+        F.count_if(fresh & F.col("on_sale")).alias("_on_sale"),
     ).join(bad_days, "date_id", "left")
     rejected = F.coalesce(F.col("rejected"), F.lit(False))
     metrics = days.select(
@@ -136,6 +141,9 @@ def load_days(
         .cast("bigint")
         .alias("duplicates"),
         rejected.alias("rejected"),
+        F.col("n_null_price").cast("bigint").alias("n_null_price"),
+        F.when(rejected, F.lit(0)).otherwise(F.col("_cents")).cast("bigint").alias("sum_cents"),
+        F.when(rejected, F.lit(0)).otherwise(F.col("_on_sale")).cast("bigint").alias("n_on_sale"),
     )
     loaded_days = metrics.where(~F.col("rejected")).select("date_id")
     facts = fact_rows(tagged.where(fresh).join(bad_days.select("date_id"), "date_id", "left_anti"))

@@ -66,7 +66,7 @@ def test_day_load_prunes_existing_facts_to_its_days(spark, sf0001):
     wh.load_observations(obs)
     literal_day = obs.where(F.col("date_id") == F.lit("2026-06-30").cast("date"))
     text = plan(load_days(literal_day, wh.table("dim_product"), wh.table("fact_price_history")).metrics)
-    assert "PartitionFilters: [isnotnull(date_id" in text or "PartitionFilters: [(date_id" in text
+    assert re.search(r"PartitionFilters: \[[^\n]*\(date_id#\d+ = 2026-06-30\)", text)
     some_rows = obs.where(F.col("seq") > 177000000000000000)
     text = plan(load_days(some_rows, wh.table("dim_product"), wh.table("fact_price_history")).metrics)
     assert "dynamicpruningexpression(date_id" in text
