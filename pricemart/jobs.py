@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pricemart.functions.calendar import utc_date
 from pricemart.operators import catalog, price_review, quality, reports, sketches, timeseries
+from pricemart.operators.category_model import predict_categories
 from pricemart.operators.dispatch import dispatch_runs
 from pricemart.operators.facts import (
     load_days,
@@ -27,9 +28,11 @@ from pricemart.operators.facts import (
 from pricemart.operators.families import connected_families, sku_name_edges
 from pricemart.operators.forecast import price_forecast as forecast_prices
 from pricemart.operators.forecast import stockout_forecast as forecast_stockouts
+from pricemart.operators.sku_repair import repairable_observations
 from pricemart.operators.star import StarModel, StoredStar
 from pricemart.plans.compaction import compact_facts, fact_files
 from pricemart.plans.export import export_reports
+from pricemart.plans.product_history import load_product_history, product_versions
 from pricemart.plans.warehouse import Warehouse
 from pricemart.session import fresh_work_dir, materialise
 from pricemart.sources import feeds, payloads
@@ -362,6 +365,11 @@ def catalog_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return catalog.with_hierarchy(_kept_hits(spark, root)).select("sku", "category", "subcategory")
 
 
+def category_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """The likeliest category pair of each product hit, judged without its own category path."""
+    return predict_categories(materialise(_kept_hits(spark, root)))
+
+
 def catalog_defaults(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Name, brand, list price and first-seen stamp of each kept hit."""
     stamp = as_of if as_of is not None else catalog.search_as_of(feeds.search_responses(spark, root))
@@ -540,7 +548,7 @@ def fact_idempotent_append(
 def _monthly_loads(spark: SparkSession, root: str, wh: Warehouse) -> Iterator[dt.date]:
     """Load the days that nothing rejects, one run per UTC month in which rows landed."""
     snaps = feeds.price_snapshots(spark, root)
-    rejected = quality.rejected_snapshot_days(snaps, wh.table("dim_product")).select("date_id")
+    rejected = materialise(quality.rejected_snapshot_days(snaps, wh.table("dim_product")).select("date_id"))
     month = F.trunc(utc_date("landed_at"), "month")
     kept = snaps.join(rejected, "date_id", "left_anti").withColumn("month", month)
     known = kept.join(wh.table("dim_product").select("sku"), "sku", "left_semi")
@@ -558,6 +566,31 @@ def fact_table_compaction(spark: SparkSession, root: str) -> DataFrame:
     return fact_files(wh).groupBy("date_id").agg(F.sum("n_facts").alias("n_facts"), F.count("*").alias("n_files"))
 
 
+def sku_repair_load(spark: SparkSession, root: str) -> DataFrame:
+    """Facts won back, after a backfill, from observations whose SKU was padded or in the wrong case."""
+    wh = _warehouse(spark, root, "repair")
+    snaps = feeds.price_snapshots(spark, root)
+    wh.load_observations(snapshot_observations(snaps))
+    products = wh.table("dim_product")
+    rejected = quality.rejected_snapshot_days(snaps, products).select("date_id")
+    priced = snapshot_observations(snaps.where("price is not null")).join(rejected, "date_id", "left_anti")
+    repairable = materialise(repairable_observations(priced, products).dropDuplicates(["seq"]))
+    wh.load_observations(repairable.drop("sent_sku"))
+    sent = repairable.select(F.col("seq").alias("price_obs_id"), "sent_sku")
+    return wh.facts_with_sku().join(sent, "price_obs_id").select(*FACT_OUTPUT, F.col("price_obs_id").alias("snap_seq"), "sent_sku")
+
+
+def product_history_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each product, loaded in two runs; the second ends versions of the first."""
+    wh = Warehouse(spark, fresh_work_dir(spark, "product-history"))
+    wh.create_tables()
+    lines = feeds.catalog_feed(spark, root)
+    half = lines.agg((F.min("line_seq") + F.max("line_seq")) / 2).scalar()
+    load_product_history(wh, lines.where(F.col("line_seq") <= half))
+    load_product_history(wh, lines.where(F.col("line_seq") > half))
+    return product_versions(wh)
+
+
 def daily_run_dispatch(spark: SparkSession, root: str) -> DataFrame:
     """The requested runs executed in order; each run's outcome and counts."""
     wh = _warehouse(spark, root, "dispatch")

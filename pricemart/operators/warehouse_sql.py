@@ -265,3 +265,59 @@ SELECT f.sku, f.date_id, f.price AS snapshot_price, a.price AS api_price,
        (f.in_stock = a.in_stock AND f.on_sale = a.on_sale) AS flags_match
 FROM facts f JOIN firsts a ON f.sku = a.sku AND f.date_id = a.date_id
 """
+
+SKU_REPAIR_LOAD_SQL = STAR_CTES + """
+, keyed AS (
+    SELECT lower(trim(sku, ' ' || chr(9) || chr(10) || chr(13))) AS key, min(sku) AS sku
+    FROM products GROUP BY 1 HAVING count(*) = 1
+)
+SELECT k.sku, s.date_id, s.price, coalesce(s.in_stock, false) AS in_stock,
+       coalesce(s.on_sale, false) AS on_sale, s.snap_seq, s.sku AS sent_sku
+FROM price_snapshots s
+JOIN keyed k ON k.key = lower(trim(s.sku, ' ' || chr(9) || chr(10) || chr(13)))
+WHERE s.sku NOT IN (SELECT sku FROM products)
+  AND s.price IS NOT NULL
+  AND s.date_id NOT IN (SELECT date_id FROM bad_days)
+  AND NOT EXISTS (SELECT 1 FROM facts f WHERE f.sku = k.sku AND f.date_id = s.date_id)
+QUALIFY row_number() OVER (PARTITION BY k.sku, s.date_id ORDER BY s.snap_seq) = 1
+"""
+
+PRODUCT_HISTORY_LOAD_SQL = STAR_CTES + """
+, texts AS (
+    SELECT a.*, c.landed_at,
+           to_json([a.product_name, a.brand, a.category, a.subcategory, a.list_price::VARCHAR]) AS fields
+    FROM accepted a JOIN catalog_feed c USING (line_seq)
+),
+starts AS (
+    SELECT * FROM texts
+    QUALIFY fields IS DISTINCT FROM lag(fields) OVER (PARTITION BY sku ORDER BY line_seq)
+)
+SELECT sku, (row_number() OVER by_line)::INT AS version, product_name, brand, category, subcategory,
+       list_price, landed_at AS valid_from, lead(landed_at) OVER by_line AS valid_to,
+       lead(landed_at) OVER by_line IS NULL AS is_current
+FROM starts
+WINDOW by_line AS (PARTITION BY sku ORDER BY line_seq)
+"""
+
+STOCK_ALERTS_SQL = STAR_CTES + """
+, seen AS (
+    SELECT DISTINCT snap_seq, sku, date_id, coalesce(in_stock, false) AS stocked FROM resolved
+),
+on_time AS (
+    SELECT * FROM seen
+    QUALIFY date_id >= coalesce(max(date_id) OVER (
+        PARTITION BY sku ORDER BY snap_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), date_id)
+),
+changes AS (
+    SELECT *, lag(stocked) OVER (PARTITION BY sku ORDER BY snap_seq) AS before FROM on_time
+),
+outages AS (
+    SELECT *, max(CASE WHEN NOT stocked AND coalesce(before, true) THEN date_id END)
+              OVER (PARTITION BY sku ORDER BY snap_seq) AS since
+    FROM changes
+)
+SELECT snap_seq, sku, date_id, CASE WHEN stocked THEN 'back' ELSE 'out' END AS alert,
+       CASE WHEN stocked THEN date_diff('day', since, date_id) END::INT AS outage_days
+FROM outages
+WHERE before IS NOT NULL AND stocked <> before
+"""

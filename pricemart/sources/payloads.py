@@ -25,13 +25,15 @@ def _http_failed() -> Column:
 def _with_body(responses: DataFrame) -> DataFrame:
     """Parse bodies; null where a body is not one JSON value alone.
 
-    The parser ignores what follows a value, so a body is parsed as the only element of a
-    list. Of repeated keys the last counts, which the session must allow.
+    The parser ignores what follows a value, so a body must also be valid as the only element
+    of a list and as a field of an object: no text that ends one can end the other, too. Of
+    repeated keys the last counts, which the session must allow.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    elements = F.try_variant_get(alone, "$", "array<variant>")
-    return responses.withColumn(_BODY, F.when(F.size(elements) == 1, elements[0]))
+    in_list = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")))
+    elements = F.try_variant_get(in_list, "$", "array<variant>")
+    return responses.withColumn(_BODY, F.when(in_object.isNotNull() & (F.size(elements) == 1), elements[0]))
 
 
 def _products(body: Column) -> Column:
