@@ -4,7 +4,7 @@ Every word has features of its own (the whole word, its first and last letters,
 three bytes). Learned transitions say how likely the next word stays in the same language.
 Forward-backward gives each word's probabilities, also in texts that switch languages. A
 text's language is the one with the largest share of its words. A text whose runs of letters are
-far rarer than is usual in the languages of its words is in none that was learned.
+far rarer than is usual in the languages of its words is probably in none that was learned.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from pricemart.llm.words import mixed, text_runs, word_hashes
 
@@ -27,6 +27,8 @@ UNKNOWN = "und"
 #: In a learned language, the runs of three letters are at most so much rarer than usual, on
 #: average (natural logarithm), and in short texts by chance so much more, over the root of their number.
 RARER, BY_CHANCE = 2.0, 4.0
+#: Texts with fewer runs of three letters say too little to be called foreign.
+TELLING = 100
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
@@ -204,22 +206,24 @@ class LanguageField:
         sums = np.concatenate([[0.0], np.cumsum(self.usual[words.triples[at], found.argmax(axis=1)[word]], dtype=float)])
         bounds = np.searchsorted(word, words.ends)
         n = np.diff(bounds)
-        return np.diff(sums[bounds]) >= -RARER * n - BY_CHANCE * np.sqrt(n)
+        return (np.diff(sums[bounds]) >= -RARER * n - BY_CHANCE * np.sqrt(n)) | (n < TELLING)
 
-    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text, and its share of the text's words."""
-        names, scores = [], []
+    def predict(self, column: pa.Array) -> tuple[list[str], list[float], list[bool]]:
+        """The language of each text, its share of the text's words, and whether it fits."""
+        names, scores, fits = [], [], []
         for _, data, bounds in text_runs(column):
             words = Words(data, bounds)
             found, _ = self.marginals(self.weights(words), words.heads, words.sizes)
-            total = np.concatenate([np.zeros((1, len(self.labels))), np.cumsum(found * words.lettered[:, None], axis=0)])
+            # Words without letters count a little, for texts in which no other letter is known.
+            total = np.concatenate([np.zeros((1, len(self.labels))), np.cumsum(found * np.where(words.lettered, 1, 1e-6)[:, None], axis=0)])
             share = total[words.ends[1:]] - total[words.ends[:-1]]
             count = share.sum(axis=1)
-            for row, n, known in zip(share, count, self.explained(words, found)):
-                best = int(row.argmax()) if n > 0.5 and known else -1
-                names.append(self.labels[best] if best >= 0 else UNKNOWN)
-                scores.append(min(1.0, float(row[best] / n)) if best >= 0 else 0.0)
-        return names, np.array(scores)
+            fits += self.explained(words, found).tolist()
+            for row, n in zip(share, count):
+                best = int(row.argmax())
+                names.append(self.labels[best])
+                scores.append(min(1.0, float(row[best] / n)) if n else 0.0)
+        return names, scores, fits
 
 
 def learn_languages(
@@ -227,18 +231,25 @@ def learn_languages(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    sample_docs: int = 1000,
+    docs_per_language: int = 250,
     longest: int = 20_000,
 ) -> LanguageField:
-    """Learn from a sample of labelled documents: those with the smallest hashes of their ids.
+    """Learn from a sample of labelled documents: for each language, those with the smallest
+    hashes of their ids.
 
-    The driver gets the whole texts of ``sample_docs`` documents at most, none of them longer
-    than ``longest`` characters. Documents without text or label teach nothing; if there are
-    no others, every text will be of unknown language.
+    The driver gets the whole texts of ``docs_per_language`` documents of each language at
+    most, none of them longer than ``longest`` characters. Tasks send few more than these.
+    Documents without text or label teach nothing; if there are no others, every text will be
+    of unknown language.
     """
     usable = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) <= longest))
     usable = usable.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    rows = usable.orderBy(F.xxhash64("id"), "id", "text").limit(sample_docs).collect()
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    chance = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    likely = usable.join(F.broadcast(sizes), "lang").where(chance * F.col("n") <= 2 * docs_per_language)
+    in_order = Window.partitionBy("lang").orderBy(chance, "id", "text")
+    rows = likely.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= docs_per_language).collect()
+    rows.sort(key=lambda r: (r["place"], r["lang"]))
     labels = sorted({r["lang"] for r in rows})
     if not labels:
         return LanguageField([UNKNOWN])
@@ -246,21 +257,24 @@ def learn_languages(
 
 
 def identify_languages(docs: DataFrame, field: LanguageField, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every document, from its whole text.
+    """Add ``lang_pred``, ``score`` (0 to 1) and ``known`` to every document, from its whole text.
 
-    Null texts, texts without letters and texts in no learned language get ``und`` and 0.
-    Columns of these names are replaced; all others stay.
+    Every text with a letter gets a learned language; ``known`` is false if it seems to be in
+    none of them. Null texts and texts without letters get ``und``, 0 and false. Columns of
+    these names are replaced; all others stay.
     """
     model = docs.sparkSession.sparkContext.broadcast(field)
-    docs = docs.drop("lang_pred", "score")
+    added = {"lang_pred": StringType(), "score": DoubleType(), "known": BooleanType()}
+    docs = docs.drop(*added)
     at = docs.columns.index(text_col)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = model.value.predict(batch.column(at))
-            yield pa.record_batch([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"])
+            yield pa.record_batch([*batch.columns, *map(pa.array, model.value.predict(batch.column(at)))], [*batch.schema.names, *added])
 
-    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    named = {"lang_pred": F.when(lettered, F.col("lang_pred")).otherwise(UNKNOWN), "score": F.when(lettered, F.col("score")).otherwise(0.0)}
-    return docs.mapInArrow(predict, schema).withColumns(named)
+    schema = StructType([*docs.schema.fields, *(StructField(name, kind) for name, kind in added.items())])
+    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)) & (F.col("lang_pred") != UNKNOWN)
+    otherwise = {"lang_pred": UNKNOWN, "score": 0.0, "known": False}
+    return docs.mapInArrow(predict, schema).select(
+        *docs.columns, *[F.when(lettered, F.col(name)).otherwise(value).alias(name) for name, value in otherwise.items()]
+    )

@@ -4,13 +4,14 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import in_known_language
 from pricemart.llm.fingerprint import fingerprint_edits
 from pricemart.llm.jaccard_join import jaccard_groups
-from pricemart.llm.language_id import identify_languages, learn_languages
+from pricemart.llm.language_id import LanguageField, identify_languages, learn_languages
 from pricemart.llm.line_dedup import drop_repeated_lines
 from pricemart.llm.mixture import mix_sources
 from pricemart.llm.quality import quality_scores
@@ -160,10 +161,40 @@ def test_texts_in_no_learned_language(spark):
     assert set(kept) == {r[0] for r in rows if r[0] < 200}
     assert all(kept[i] == lang for i, _, lang, _ in rows if lang) and kept[100] == kept[101] == kept[102] == "aa"
     field = learn_languages(docs)
+    foreign = identify_languages(frame(spark, [(1, say("cc", 30), None, "s")]), field).first()
+    assert foreign["lang_pred"] in ("aa", "bb") and not foreign["known"]
     wrong = identify_languages(frame(spark, [(1, say("aa", 30), "bb", "s")]), field).first()
     assert wrong["lang_pred"] == "aa"
 
 
+def test_rare_languages_and_short_notices_stay(spark):
+    """One document in 5,000 is in a third language; short notices have few letters to judge by."""
+    pick = random.Random(8)
+    speech = {"aa": ["lora", "mika", "sona", "tela", "rami"], "bb": ["grusk", "brund", "stolk", "frint", "dwerg"], "cc": ["ywxua", "quuzy", "xhocvu", "zzyjip"]}
+    say = lambda lang, n: " ".join(pick.choice(speech[lang]) for _ in range(n))
+    rows = [(i, say(lang, 12), lang, "s") for i, lang in enumerate(["aa", "bb"] * 5000)]
+    rows += [(20_000, say("cc", 40), "cc", "s"), (20_001, say("cc", 30), "cc", "s"), (20_002, "A. All rights reserved.", "aa", "s"), (20_003, "ç", "aa", "s")]
+    docs = frame(spark, rows).withColumn("n_chars", F.length("text"))
+    kept = {r["doc_id"]: r["lang"] for r in in_known_language(spark, docs, "").collect()}
+    assert len(kept) == len(rows) and kept[20_000] == kept[20_001] == "cc"
+
+
+def test_marginals_equal_a_sum_over_all_labellings():
+    random_weights = np.random.default_rng(3)
+    field = LanguageField(["aa", "bb", "cc"])
+    field.moves = random_weights.normal(size=(3, 3))
+    weights = random_weights.normal(size=(9, 3)) * 2
+    heads, sizes = np.array([0, 4, 5]), np.array([4, 1, 4])
+    found, _ = field.marginals(weights, heads, sizes)
+    for head, size in zip(heads, sizes):
+        want = np.zeros((size, 3))
+        for labels in itertools.product(range(3), repeat=int(size)):
+            score = sum(weights[head + i, own] for i, own in enumerate(labels)) + sum(field.moves[a, b] for a, b in zip(labels, labels[1:]))
+            for i, own in enumerate(labels):
+                want[i, own] += np.exp(score)
+        assert np.allclose(found[head : head + size], want / want.sum(axis=1, keepdims=True), atol=1e-6)
+
+
 def test_signs_beyond_ascii_are_no_language(spark):
     field = learn_languages(frame(spark, [(i, "lora mika sona " * 9, "aa", "s") for i in range(9)]))
     signs = ["12 – 14 €", "• • •", "😀 5 → 6", "«…»"]
