@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from pricemart.llm.jaccard_join import jaccard_groups
 from pricemart.llm.jobs import mix_by_source, pack_with
-from pricemart.llm.language_id import UNKNOWN, identify_languages, learn_languages
+from pricemart.llm.language_id import identify_languages, learn_languages
 from pricemart.llm.line_dedup import drop_repeated_lines
 from pricemart.llm.storage import small_side, stored
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language, and name the language of all others by their text."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    found = identify_languages(docs, learn_languages(docs)).where("known")
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
