@@ -28,11 +28,14 @@ from pricemart.operators.facts import (
 from pricemart.operators.families import connected_families, sku_name_edges
 from pricemart.operators.forecast import price_forecast as forecast_prices
 from pricemart.operators.forecast import stockout_forecast as forecast_stockouts
+from pricemart.operators.price_as_of import price_as_of
+from pricemart.operators.price_levels import price_levels
 from pricemart.operators.sku_repair import repairable_observations
 from pricemart.operators.star import StarModel, StoredStar
 from pricemart.plans.compaction import compact_facts, fact_files
 from pricemart.plans.export import export_reports
 from pricemart.plans.product_history import load_product_history, product_versions
+from pricemart.plans.report_totals import refresh_totals, report_figures
 from pricemart.plans.warehouse import Warehouse
 from pricemart.session import fresh_work_dir, materialise
 from pricemart.sources import feeds, payloads
@@ -410,6 +413,25 @@ def observation_source(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def retailer_price_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each retailer price beside the feed's price as it was known when the response came."""
+    prices = payloads.price_observations(feeds.price_responses(spark, root), "fetched_at").where("price is not null")
+    moments = prices.select("response_id", "sku", F.col("fetched_at").alias("at"), F.col("price").alias("retailer_price"))
+    found = price_as_of(moments, feeds.price_snapshots(spark, root))
+    gap = (F.col("retailer_price") - F.col("feed_price")).cast("decimal(11,2)")
+    return found.withColumn("price_gap", gap).withColumnRenamed("at", "fetched_at")
+
+
+def price_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When each product's regular price settled at a new level."""
+    return price_levels(_model(spark, root).facts)
+
+
+def discount_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Where discounting and stock-outs are concentrated, from the catalog down to single brands."""
+    return reports.discount_drilldown(_model(spark, root).materialise_facts())
+
+
 # ---------------------------------------------------------------------------------------------
 # The on-disk warehouse
 # ---------------------------------------------------------------------------------------------
@@ -545,16 +567,18 @@ def fact_idempotent_append(
     return wh.facts_with_sku().select(*FACT_OUTPUT, F.col("price_obs_id").alias("snap_seq"))
 
 
-def _monthly_loads(spark: SparkSession, root: str, wh: Warehouse) -> Iterator[dt.date]:
-    """Load the days that nothing rejects, one run per UTC month in which rows landed."""
+def _monthly_loads(spark: SparkSession, root: str, wh: Warehouse) -> Iterator[tuple[dt.date, DataFrame]]:
+    """Load the days that nothing rejects, one run per UTC month in which rows landed.
+
+    Yields each month's first day and its load's counts.
+    """
     snaps = feeds.price_snapshots(spark, root)
     rejected = materialise(quality.rejected_snapshot_days(snaps, wh.table("dim_product")).select("date_id"))
     month = F.trunc(utc_date("landed_at"), "month")
     kept = snaps.join(rejected, "date_id", "left_anti").withColumn("month", month)
     known = kept.join(wh.table("dim_product").select("sku"), "sku", "left_semi")
     for (first_day,) in known.select("month").distinct().orderBy("month").collect():
-        wh.load_observations(snapshot_observations(kept.where(F.col("month") == F.lit(first_day))))
-        yield first_day
+        yield first_day, wh.load_observations(snapshot_observations(kept.where(F.col("month") == F.lit(first_day))))
 
 
 def fact_table_compaction(spark: SparkSession, root: str) -> DataFrame:
@@ -591,6 +615,16 @@ def product_history_load(spark: SparkSession, root: str) -> DataFrame:
     return product_versions(wh)
 
 
+def report_totals_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The reports' figures after each monthly load, from totals renewed for its days only."""
+    wh = _warehouse(spark, root, "totals")
+    figures = wh.path("figures")
+    for month, counts in _monthly_loads(spark, root, wh):
+        refresh_totals(wh, [row[0] for row in counts.where("inserted > 0").select("date_id").collect()])
+        report_figures(wh).select(F.lit(month).alias("load_month"), "*").write.mode("append").parquet(figures)
+    return spark.read.parquet(figures)
+
+
 def daily_run_dispatch(spark: SparkSession, root: str) -> DataFrame:
     """The requested runs executed in order; each run's outcome and counts."""
     wh = _warehouse(spark, root, "dispatch")

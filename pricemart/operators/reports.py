@@ -572,3 +572,48 @@ def weekly_price_index(model: StarModel) -> DataFrame:
         ),
         percent(F.col("n_on_sale"), F.col("n"), 1, HALF_EVEN).alias("pct_on_sale"),
     )
+
+
+#: The columns that name a group on each level of the discount drill-down.
+DRILL_LEVELS = {
+    "catalog": [],
+    "category": ["category"],
+    "subcategory": ["category", "subcategory"],
+    "brand": ["brand_name"],
+    "line": ["category", "subcategory", "brand_name"],
+}
+
+
+def discount_drilldown(model: StarModel) -> DataFrame:
+    """Discounting and stock-outs from the whole catalog down to brands within a subcategory.
+
+    Facts are counted per product first; grouping sets then give all levels in one pass, in
+    which products need no distinct count. Null names count as empty, so a null always means
+    that the level doesn't divide by that column.
+    """
+    names = ["category", "subcategory", "brand_name"]
+    counts = model.facts.groupBy("product_id").agg(
+        F.count("*").alias("n"), F.count_if("on_sale").alias("on_sale"), F.count_if(~F.col("in_stock")).alias("out")
+    )
+    attributes = model.product_attributes().select("product_id", *[F.coalesce(c, F.lit("")).alias(c) for c in names])
+    sets = [[F.col(c) for c in columns] for columns in DRILL_LEVELS.values()]
+    grouped = counts.join(attributes, "product_id").groupingSets(sets, *names).agg(
+        F.grouping_id().alias("_id"),
+        F.count("*").alias("n_products"),
+        F.sum("n").alias("n_facts"),
+        F.sum("on_sale").alias("on_sale"),
+        F.sum("out").alias("out"),
+    )
+    # The grouping id has a bit for each column that a level leaves out.
+    ids = {sum(1 << i for i, c in enumerate(reversed(names)) if c not in columns): level for level, columns in DRILL_LEVELS.items()}
+    level = F.coalesce(*[F.when(F.col("_id") == i, name) for i, name in ids.items()])
+    whole = counts.agg(F.sum("on_sale")).scalar()
+    return grouped.where("n_facts > 0").select(
+        level.alias("level"),
+        *names,
+        "n_products",
+        "n_facts",
+        (F.col("on_sale") * 100.0 / F.col("n_facts")).alias("pct_on_sale"),
+        (F.col("out") * 100.0 / F.col("n_facts")).alias("pct_out_of_stock"),
+        F.when(whole > 0, F.col("on_sale") * 100.0 / whole).alias("pct_of_all_on_sale"),
+    )

@@ -321,3 +321,52 @@ SELECT snap_seq, sku, date_id, CASE WHEN stocked THEN 'back' ELSE 'out' END AS a
 FROM outages
 WHERE before IS NOT NULL AND stocked <> before
 """
+
+REPORT_TOTALS_SQL = STAR_CTES + """
+, landed AS (
+    SELECT snap_seq, min(date_trunc('month', timezone('UTC', landed_at)))::DATE AS month
+    FROM resolved WHERE date_id NOT IN (SELECT date_id FROM bad_days) GROUP BY snap_seq
+),
+months AS (SELECT DISTINCT month AS load_month FROM landed),
+grouped AS (
+    SELECT l.month, f.price, f.in_stock, f.on_sale, unnest([
+        {'report': 'subcategory', 'name': p.category, 'subname': p.subcategory},
+        {'report': 'brand', 'name': p.brand_name, 'subname': ''},
+        {'report': 'product', 'name': p.sku, 'subname': ''},
+        {'report': 'day', 'name': f.date_id::VARCHAR, 'subname': ''}]) AS g
+    FROM facts f JOIN products p USING (product_id) JOIN landed l USING (snap_seq)
+)
+SELECT load_month, g.report, g.name, g.subname, count(*) AS n_facts, avg(price::DOUBLE) AS avg_price,
+       stddev_samp(price::DOUBLE) AS std_price, min(price) AS min_price, max(price) AS max_price,
+       100.0::DOUBLE * count(*) FILTER (WHERE on_sale) / count(*) AS pct_on_sale,
+       100.0::DOUBLE * count(*) FILTER (WHERE NOT in_stock) / count(*) AS pct_out_of_stock
+FROM months JOIN grouped ON month <= load_month
+GROUP BY load_month, g
+"""
+
+PRICE_AS_OF_SQL = """
+WITH asked AS (
+    SELECT response_id, sku, fetched_at,
+           try_cast(json_extract_string(try_cast(body AS JSON), '$.products[0].salePrice') AS DECIMAL(10,2)) AS retailer_price
+    FROM price_responses WHERE status < 400
+)
+SELECT a.response_id, a.sku, a.fetched_at, a.retailer_price, s.date_id AS feed_date, s.price AS feed_price,
+       (a.retailer_price - s.price)::DECIMAL(11,2) AS price_gap
+FROM asked a LEFT JOIN price_snapshots s ON s.sku = a.sku AND s.price IS NOT NULL AND s.landed_at <= a.fetched_at
+WHERE a.retailer_price IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY a.response_id ORDER BY s.date_id DESC NULLS LAST, s.snap_seq) = 1
+"""
+
+DISCOUNT_DRILLDOWN_SQL = STAR_CTES + """
+SELECT CASE grouping(category, subcategory, brand_name)
+            WHEN 7 THEN 'catalog' WHEN 3 THEN 'category' WHEN 1 THEN 'subcategory'
+            WHEN 6 THEN 'brand' ELSE 'line' END AS level,
+       category, subcategory, brand_name, count(DISTINCT sku) AS n_products, count(*) AS n_facts,
+       100.0::DOUBLE * count(*) FILTER (WHERE on_sale) / count(*) AS pct_on_sale,
+       100.0::DOUBLE * count(*) FILTER (WHERE NOT in_stock) / count(*) AS pct_out_of_stock,
+       100.0::DOUBLE * count(*) FILTER (WHERE on_sale)
+           / nullif((SELECT count(*) FROM wide WHERE on_sale), 0) AS pct_of_all_on_sale
+FROM wide
+GROUP BY GROUPING SETS ((), (category), (category, subcategory), (brand_name), (category, subcategory, brand_name))
+HAVING count(*) > 0
+"""

@@ -27,12 +27,15 @@ from pricemart.session import materialise
 from pricemart.operators.dimensions import CatalogDimensions
 from pricemart.operators.facts import DayLoad, date_rows, load_days
 from pricemart.operators.quality import ConstraintViolation
-from pricemart.schemas import STAR_TABLES
+from pricemart.schemas import REPORT_TOTALS, STAR_TABLES
 
 FACTS = "fact_price_history"
-PARTITIONS = {FACTS: ["date_id", "load_id"]}
+TOTALS = "report_totals"
+#: Tables with a folder per day and load.
+PARTITIONS = {FACTS: ["date_id", "load_id"], TOTALS: ["date_id", "load_id"]}
+TABLES = {**STAR_TABLES, TOTALS: REPORT_TOTALS}
 #: Tables whose rows show once their load is committed.
-LOADED = ("dim_date", FACTS)
+LOADED = ("dim_date", FACTS, TOTALS)
 LOAD_ID = StructType().add("load_id", StringType())
 _FOLDER = StructType().add("date_id", DateType()).add("load_id", StringType())
 COMMITS = StructType().add("load_id", StringType()).add("batch", StringType()).add("replaced", ArrayType(_FOLDER))
@@ -100,7 +103,7 @@ class Warehouse:
 
         ``mode('ignore')`` leaves an existing table exactly as it is.
         """
-        for name, schema in {**STAR_TABLES, "commits": COMMITS}.items():
+        for name, schema in {**TABLES, "commits": COMMITS}.items():
             empty = self.spark.createDataFrame([], schema)
             if name in LOADED:
                 empty = empty.withColumn("load_id", F.lit(""))
@@ -112,9 +115,9 @@ class Warehouse:
     def table(self, name: str, days: list[dt.date] | None = None) -> DataFrame:
         """A star table read back by its declared schema, without rows of unfinished loads.
 
-        With ``days``, only the folders of these days are listed and read (facts only).
+        With ``days``, only the folders of these days are listed and read (tables by day only).
         """
-        schema = STAR_TABLES[name]
+        schema = TABLES[name]
         if name not in LOADED:
             return self.spark.read.schema(schema).parquet(self.path(name))
         # Commits are listed first: what is committed later stays out of sight as a whole.
@@ -126,7 +129,7 @@ class Warehouse:
 
     def stored_rows(self, name: str, days: list[dt.date] | None = None) -> DataFrame:
         """All rows of a loaded table with their ``load_id``, unfinished loads included."""
-        reader = self.spark.read.schema(StructType([*STAR_TABLES[name].fields, *LOAD_ID.fields]))
+        reader = self.spark.read.schema(StructType([*TABLES[name].fields, *LOAD_ID.fields]))
         if days is None:
             return reader.parquet(self.path(name))
         folders = ",".join(f"date_id={day}" for day in sorted(days))
@@ -141,7 +144,7 @@ class Warehouse:
     def visible(name: str, rows: DataFrame, commits: DataFrame) -> DataFrame:
         """The rows of committed loads, without those that a later commit replaced."""
         rows = rows.join(commits.select("load_id"), "load_id", "left_semi")
-        if name == FACTS:
+        if name in PARTITIONS:
             rows = rows.join(commits.select(F.inline("replaced")), ["date_id", "load_id"], "left_anti")
         return rows
 

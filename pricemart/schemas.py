@@ -166,3 +166,18 @@ STAR_TABLES = {
     "dim_date": DIM_DATE,
     "fact_price_history": FACT_PRICE_HISTORY,
 }
+
+#: Totals of one day and group behind the reports, which can be added up.
+REPORT_TOTALS = _schema(
+    ("date_id", DateType(), False),
+    ("report", StringType(), False),
+    ("name", StringType(), False),
+    ("subname", StringType(), False),
+    ("n_facts", LongType(), False),
+    ("sum_cents", LongType(), False),
+    ("sum_squares", DecimalType(38, 0), False),
+    ("min_price", MONEY, False),
+    ("max_price", MONEY, False),
+    ("n_on_sale", LongType(), False),
+    ("n_out_of_stock", LongType(), False),
+)

@@ -102,12 +102,13 @@ def search_hits(responses: DataFrame) -> DataFrame:
     )
 
 
-def price_observations(responses: DataFrame) -> DataFrame:
+def price_observations(responses: DataFrame, *further: str) -> DataFrame:
     """Per-SKU price responses to observations from each response's first product.
 
     The SKU is the requested one, whatever the product names; the price is ``salePrice``
     rounded half away from zero to cents (null when missing); both flags default to false.
-    Columns: response_id, sku, date_id, price, in_stock, on_sale.
+    Columns: response_id, sku, date_id, price, in_stock, on_sale, and ``further`` ones of the
+    responses.
     """
     body = F.col(_BODY)
     products = _products(body)
@@ -126,6 +127,7 @@ def price_observations(responses: DataFrame) -> DataFrame:
         F.coalesce(F.try_variant_get(first, "$.onSale", "boolean"), F.lit(False)).alias(
             "on_sale"
         ),
+        *further,
     )
 
 
