@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: Examples among which a task chooses at a time.
 POOL = 512
-#: Distinct words whose ids a Python worker remembers at a time (about 40 MB).
-MEMORY = 250_000
+#: Distinct words whose ids a Python worker remembers at a time (about 100 MB).
+MEMORY = 600_000
 
 #: Where a letter meets other marks, the tokenizer begins a new word, but for apostrophes.
 _SEAM = re.compile(r"[!#$%&*,.:;?](?<=[a-zß-öø-ÿ].)")
