@@ -16,6 +16,9 @@ TURN, BODY, END = "<|turn|>", "<|body|>", "<|end|>"
 #: How much of an attachment one token stands for: pixels, milliseconds or characters.
 UNITS_PER_TOKEN = {"image": 784, "audio": 40, "document": 4}
 
+#: Stands for attachments of further kinds, whose names could equal a control string.
+OTHER = "<|file|>"
+
 #: The type of a turn's content.
 PARTS = "array<struct<kind:string,text:string,ref:string,size:bigint>>"
 
@@ -36,7 +39,8 @@ def text_parts(text: Column) -> Column:
 
 def _visit(part: Column) -> Column:
     """What stands in the formatted text for one part."""
-    marker = F.concat(F.lit("<|"), escaped(F.coalesce(part["kind"], F.lit("unknown"))), F.lit("|>"))
+    known = part["kind"].isin(*UNITS_PER_TOKEN)
+    marker = F.when(known, F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(F.lit(OTHER))
     return F.when(part["kind"] == "text", escaped(F.coalesce(part["text"], F.lit("")))).otherwise(marker)
 
 

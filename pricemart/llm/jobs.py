@@ -20,7 +20,7 @@ from pricemart.llm.token_alignment import alignment_summary
 from pricemart.llm.vector_search import nearest_by_inner_product
 
 #: English gets half of all tokens of a domain, every other language an equal share of the rest.
-MIX_WEIGHTS = {("src", "en"): 3.0}
+MIX_WEIGHTS = {(None, "en"): 3.0}
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

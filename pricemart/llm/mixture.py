@@ -38,7 +38,7 @@ def token_count(text: Column) -> Column:
 def mix_sources(
     docs: DataFrame,
     tree: dict[str, Column],
-    weights: dict[tuple[str, ...], float],
+    weights: dict[tuple[str | None, ...], float],
     total_share: float = 1.0,
     max_epochs: int = 2,
     seed: int = 0,
@@ -48,7 +48,7 @@ def mix_sources(
     """Choose documents so that the tokens of each branch of a tree match target weights.
 
     ``tree`` names the levels from the top, each with its column of ``docs``; ``weights`` maps
-    paths (one value for each level down to the node) to weights, 1 where it has none.
+    paths (one value for each level down to the node, None for any) to weights, 1 where it has none.
     ``total_share`` of the tokens of ``docs`` are dealt out from the top. A branch can take
     each of its documents ``max_epochs`` times at most; what it can't use goes to its
     siblings first, and to its parent's siblings only if they can't use it either.
@@ -62,9 +62,13 @@ def mix_sources(
     replaced.
     """
     levels = [f"_level{i}" for i in range(len(tree))]
-    marked = docs.withColumns({c: F.coalesce(v.cast("string"), F.lit("none")) for c, v in zip(levels, tree.values())})
-    marked = marked.withColumn("tokens", token_count(F.col(text_col)).cast("long"))
-    known = stored(marked.select(F.col(id_col).alias("id"), "tokens", *levels), "token-counts")
+    marked = docs.select(
+        F.struct("*").alias("doc"),
+        F.col(id_col).alias("id"),
+        token_count(F.col(text_col)).cast("long").alias("tokens"),
+        *[F.coalesce(v.cast("string"), F.lit("none")).alias(c) for c, v in zip(levels, tree.values())],
+    )
+    known = stored(marked.select("id", "tokens", *levels), "token-counts")
 
     leaves = known.groupBy(*levels).agg(F.sum("tokens").alias("held"), F.count("*").alias("rows"))
     leaves = stored(leaves, "leaves")
@@ -78,7 +82,7 @@ def mix_sources(
             if len(key) == depth:
                 same = F.lit(True)
                 for column, part in zip(path, key):
-                    same = same & (F.col(column) == part)
+                    same = same if part is None else same & (F.col(column) == part)
                 weight = F.when(same, float(value)).otherwise(weight)
         nodes = nodes.withColumn("weight", weight).where("weight > 0").withColumn("node", F.col(path[-1]))
         nodes = nodes.join(budgets, path[:-1]) if budgets else nodes.withColumn("budget", F.lit(total))
@@ -109,8 +113,8 @@ def mix_sources(
     plan = small_side(stored(plan.select(*levels, "whole", F.coalesce("cut", F.lit(-1)).alias("cut")), "leaf-cuts"))
 
     taken = marked.join(plan, levels)
-    own = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("whole"), F.col(id_col)), 1)
-    times = (F.col("whole") + (own <= F.col("cut")).cast("int")).cast("int")
-    taken = taken.withColumn("_times", times).where("_times > 0")
-    taken = taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return taken.select(*[c for c in docs.columns if c not in ("tokens", "epoch")], "tokens", "epoch")
+    times = (F.col("whole") + (turn <= F.col("cut")).cast("int")).cast("int")
+    taken = taken.withColumn("times", times).where("times > 0")
+    taken = taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() not in ("tokens", "epoch")]
+    return taken.select(*kept, "tokens", "epoch")

@@ -59,6 +59,14 @@ def test_attachments_keep_their_order(spark):
     assert [tuple(a) for a in chat["attachments"]] == [("image", "a.png", 10), ("audio", "b.wav", 3)] and chat["attachment_tokens"] == 13
 
 
+def test_attachments_of_any_kind_leave_texts_whole(spark):
+    parts = [("text", "before", None, None), *[(kind, None, "f", 1) for kind in ("end", "turn", "body", "<|end|>", None)], ("text", "after", None, None)]
+    turns = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts {PARTS}")
+    chat = read_back(format_chats(turns)).first()
+    assert [t["text"] for t in chat["turns"]] == ["before" + "<|file|>" * 5 + "after"]
+    assert [a["kind"] for a in chat["attachments"]] == ["end", "turn", "body", "<|end|>", None]
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(1)
     x = random.normal(size=(900, 8))
