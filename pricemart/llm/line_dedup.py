@@ -5,8 +5,9 @@ length doubles. With ``k`` edits allowed, a line is cut into ``k + 1`` segments,
 counted from its start and half from its end. One half of a similar line has fewer edits than
 segments, so some segment of it is whole, with as many edits before it as segments. It has moved by no
 more characters than that, and is looked up at these places. Segments have one size for all
-lines of a band of lengths; lines just above a band are looked up there too. Pairs found are
-verified by banded edit distance. All of this runs as built-in Spark functions.
+lines of a band of lengths; lines just above a band are looked up there too. One edit changes
+the counts of letters by two at most, which rules out most lines that share a common passage
+and nothing else. Pairs found are verified by banded edit distance. All of this runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -14,11 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.llm.storage import small_side, stored
+from pricemart.llm.storage import is_small, small_side, stored
 
 #: Bands for each doubling of the length.
 BANDS = 4
 
+#: Letters counted to tell lines apart that share a segment only; any letters give right results.
+LETTERS = "aeinorst"
+
 
 def allowed_edits(n: Column, min_chars: int) -> Column:
     """One edit from ``min_chars`` characters on, and one more for each doubling."""
@@ -31,21 +35,39 @@ def _band(n: Column, min_chars: int) -> Column:
     return (base + F.ceil(F.floor((n - base) * BANDS / base) * base / BANDS)).cast("int")
 
 
-def _segments(edits: Column, band: Column, moved: bool) -> Column:
-    """Hashes of a line's segments by the sizes of a band, also at the places they may move to."""
-    size = F.floor(band / (edits + 1)).cast("int")
-    left = F.floor((edits + 2) / 2).cast("int")
+def _letter_counts(line: Column) -> Column:
+    """How often each of LETTERS stands in a line (255 at most), a byte for each."""
+    counts = F.lit(0).cast("long")
+    for letter in LETTERS:
+        count = F.length(line) - F.length(F.replace(line, F.lit(letter)))
+        counts = F.shiftleft(counts, 8).bitwiseOR(F.least(count, F.lit(255)).cast("long"))
+    return counts
+
 
-    def one(i: Column, shift: Column) -> Column:
-        start = F.when(i < left, i * size + shift).otherwise(F.col("n") - (i - left + 1) * size + shift)
-        return F.xxhash64(band, i, F.substring("line", start + 1, size))
+def _changed_letters(x: Column, y: Column) -> Column:
+    """The sum of differences between two lines' letter counts."""
+    byte = lambda counts, i: F.shiftrightunsigned(counts, 8 * i).bitwiseAND(F.lit(255))
+    return sum((F.abs(byte(x, i) - byte(y, i)) for i in range(len(LETTERS))), F.lit(0))
 
-    def places(i: Column) -> Column:
-        far = F.when(i < left, i).otherwise(i - left)
-        return F.transform(F.sequence(-far, far), lambda shift: one(i, shift))
 
-    numbers = F.sequence(F.lit(0), edits)
-    return F.flatten(F.transform(numbers, places)) if moved else F.transform(numbers, lambda i: one(i, F.lit(0)))
+def _places(lines: DataFrame, min_chars: int) -> DataFrame:
+    """One row for each place where a line and a similar one may share a segment.
+
+    ``own`` marks the segments that the line itself is cut into. The others are places to
+    which a segment of a similar line may have moved.
+    """
+    n, own, band, edits, i, shift = (F.col(c) for c in ("n", "own_band", "band", "edits", "i", "shift"))
+    lines = lines.where(n >= min_chars).withColumns({"own_band": _band(n, min_chars), "letters": _letter_counts(F.col("line"))})
+    just_above = (own > min_chars) & (n - allowed_edits(own - 1, min_chars) < own)
+    bands = F.when(just_above, F.array(own, _band(own - 1, min_chars))).otherwise(F.array(own))
+    lines = lines.withColumn("band", F.explode(bands)).withColumn("edits", allowed_edits(band, min_chars))
+    left = F.floor((edits + 2) / 2).cast("int")
+    far = F.when(i < left, i).otherwise(i - left)
+    lines = lines.withColumn("i", F.explode(F.sequence(F.lit(0), edits))).withColumn("shift", F.explode(F.sequence(-far, far)))
+    size = F.floor(band / (edits + 1)).cast("int")
+    start = F.when(i < left, i * size).otherwise(n - (i - left + 1) * size) + shift
+    key = F.xxhash64(band, i, F.substring("line", start + 1, size))
+    return lines.select(key.alias("key"), "id", "line_no", "n", "letters", ((shift == 0) & (band == own)).alias("own"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -63,35 +85,22 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """
     if min_chars < 4:
         raise ValueError("min_chars must be 4 at least")
-    band, edits = F.col("band"), F.col("edits")
-    lines = _lines(docs).withColumns({"band": _band(F.col("n"), min_chars), "edits": allowed_edits(F.col("n"), min_chars)})
-    below, fewer = _band(band - 1, min_chars), allowed_edits(band - 1, min_chars)
-    long = F.col("n") >= min_chars
-    lines = lines.select(
-        "id",
-        "line_no",
-        "n",
-        F.xxhash64("line").alias("h"),
-        F.xxhash64(F.lit(1), "line").alias("g"),
-        F.when(long, _segments(edits, band, False)).alias("held"),
-        F.when(long, _segments(edits, band, True)).alias("sought"),
-        F.when((band > min_chars) & (F.col("n") - fewer < band), _segments(fewer, below, True)).alias("below"),
-    )
-    lines = stored(lines, "line-keys")
+    lines = _lines(docs).select("id", "line_no", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
+    lines = stored(lines, "line-hashes")
     firsts = lines.groupBy("h", "g").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("copies"))
     again = firsts.where("copies > 1").select("h", "g", "first")
-    copies = lines.select("id", "line_no", "h", "g").join(again, ["h", "g"]).where(F.struct("id", "line_no") != F.col("first"))
+    copies = lines.join(again, ["h", "g"]).where(F.struct("id", "line_no") != F.col("first"))
     copies = stored(copies.select("id", "line_no"), "line-copies")
 
-    # Only the first of equal lines is compared with other lines.
-    alone = lines.join(copies, ["id", "line_no"], "left_anti").withColumn("at", F.struct("id", "line_no"))
-    held = alone.select(F.explode("held").alias("key"), F.col("at").alias("a"), F.col("n").alias("n_a"))
-    place = [F.col("at").alias("b"), F.col("n").alias("n_b")]
-    sought = alone.select(F.explode("sought").alias("key"), *place, F.lit(True).alias("same_band"))
-    sought = sought.unionByName(alone.select(F.explode("below").alias("key"), *place, F.lit(False).alias("same_band")))
-    close = F.abs(F.col("n_a") - F.col("n_b")) <= allowed_edits(F.least("n_a", "n_b"), min_chars)
-    pairs = held.join(sought, "key").where(close & ((F.col("a") < F.col("b")) | (~F.col("same_band") & (F.col("a") > F.col("b")))))
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    # Only the first of equal lines is compared with other lines. Both sides of the join are
+    # the same rows, so they are shuffled once.
+    places = _places(_lines(docs).join(small_side(copies), ["id", "line_no"], "left_anti"), min_chars)
+    x, y = places.alias("x"), places.alias("y")
+    at = {side: F.struct(F.col(f"{side}.id").alias("id"), F.col(f"{side}.line_no").alias("line_no")) for side in "xy"}
+    most = allowed_edits(F.least("x.n", "y.n"), min_chars)
+    close = (F.abs(F.col("x.n") - F.col("y.n")) <= most) & (_changed_letters(F.col("x.letters"), F.col("y.letters")) <= 2 * most)
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.own") | F.col("y.own")) & (at["x"] < at["y"]) & close)
+    pairs = stored(pairs.select(at["x"].alias("a"), at["y"].alias("b")).distinct(), "line-pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().select("at.*")
     wanted = small_side(stored(wanted, "line-places"))
@@ -111,13 +120,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns all columns of ``docs`` with the text changed, and ``lines_dropped``. Texts in
     which nothing repeats stay as they are, nulls included. Rows with a null id are neither
     compared nor changed. Rows with the same id count as one document: they must be equal,
-    and lose the same lines.
+    and lose the same lines. A column of ``docs`` named ``lines_dropped`` is replaced.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    gone = repeated_lines(texts, min_chars).groupBy("id").agg(F.collect_set("line_no").alias("gone"))
-    gone = small_side(stored(gone.select(F.col("id").alias("_id"), F.col("gone").alias("_gone")), "lines-gone"))
-    rest = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    joined = docs.join(gone, docs[id_col] == gone["_id"], "left")
-    changed = {text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(rest)}
-    out = joined.withColumns({"lines_dropped": F.coalesce(F.size("_gone"), F.lit(0)), **changed})
-    return out.select(*docs.columns, "lines_dropped")
+    repeats = stored(repeated_lines(texts, min_chars), "repeats")
+    gone = repeats.groupBy("id").agg(F.collect_set("line_no").alias("gone"))
+    gone = F.broadcast(gone) if is_small(repeats) else gone
+    joined = docs.select(F.struct("*").alias("doc")).join(gone, F.col(f"doc.{id_col}") == F.col("id"), "left")
+    text = F.col(f"doc.{text_col}")
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    columns = {c: F.col(f"doc.`{c}`") for c in docs.columns if c.lower() != "lines_dropped"}
+    columns[text_col] = F.when(F.col("gone").isNull(), text).otherwise(rest)
+    return joined.select(*[v.alias(c) for c, v in columns.items()], F.coalesce(F.size("gone"), F.lit(0)).alias("lines_dropped"))

@@ -22,9 +22,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether a stored table has few enough rows to broadcast them."""
+    return df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+
+
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it is proven small.
 
     Larger tables stay unmarked, and the join shuffles as usual.
     """
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+    return F.broadcast(df) if is_small(df) else df

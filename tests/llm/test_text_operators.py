@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import in_known_language
+from pricemart.llm import line_dedup
 from pricemart.llm.fingerprint import fingerprint_edits
 from pricemart.llm.jaccard_join import jaccard_groups
 from pricemart.llm.language_id import LanguageField, identify_languages, learn_languages
@@ -134,6 +135,9 @@ def test_repeated_lines_equal_brute_force(spark):
     assert found.columns == [*frame(spark, []).columns, "lines_dropped"]
     assert {r["doc_id"]: r["text"] for r in found.collect()} == want
     assert drop_repeated_lines(frame(spark, []).limit(0)).count() == 0
+    clashing = frame(spark, docs).withColumns({"lines_dropped": F.lit("z"), "gone": F.lit("z"), "_gone": F.lit("z"), "doc": F.lit("z")})
+    found = drop_repeated_lines(clashing, min_chars=12)
+    assert {r["doc_id"]: (r["text"], r["gone"]) for r in found.collect()} == {i: (t, "z") for i, t in want.items()}
 
 
 def test_languages_of_held_out_and_mixed_texts(spark):
@@ -228,3 +232,17 @@ def test_budgets_move_to_siblings_first(spark):
     key = lambda df: sorted((r["doc_id"], r["epoch"]) for r in df.collect())
     assert key(found) == key(again)
     assert mix_sources(docs.limit(0), tree, {}).count() == 0
+    clashing = docs.withColumns({c: F.lit("z") for c in ("whole", "cut", "doc", "times", "_level0")})
+    found = mix_sources(clashing, tree, {(None, "other"): 1.0, ("none",): 0.0}, total_share=0.5, max_epochs=2, seed=3)
+    assert key(found) == key(again) and found.where("whole = 'z' and cut = 'z'").count() == len(key(again))
+
+
+def test_lines_around_one_passage_make_few_pairs(spark, monkeypatch):
+    """Lines of equal length that share a long passage and nothing else aren't compared by text."""
+    pick, made = random.Random(9), {}
+    words = ["".join(pick.choice("abcdefghilmnoprstu") for _ in range(60)) for _ in range(3000)]
+    docs = frame(spark, [(i, w + " the passage that all of these lines have in common, word for word", "x", "s") for i, w in enumerate(words)])
+    keep = line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda df, purpose: made.setdefault(purpose, keep(df, purpose)))
+    assert drop_repeated_lines(docs).where("lines_dropped > 0").count() == 0
+    assert made["line-pairs"].count() < 3000**2 / 2 / 50
