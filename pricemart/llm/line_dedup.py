@@ -21,7 +21,7 @@ from pricemart.llm.storage import is_small, small_side, stored
 BANDS = 4
 
 #: Letters counted to tell lines apart that share a segment only; any letters give right results.
-LETTERS = "aeinorst"
+LETTERS = "abcdehilnorstuwy"
 
 
 def allowed_edits(n: Column, min_chars: int) -> Column:
@@ -36,18 +36,22 @@ def _band(n: Column, min_chars: int) -> Column:
 
 
 def _letter_counts(line: Column) -> Column:
-    """How often each of LETTERS stands in a line (255 at most), a byte for each."""
+    """How often each of LETTERS stands in a line, modulo 16, in four bits for each."""
     counts = F.lit(0).cast("long")
     for letter in LETTERS:
         count = F.length(line) - F.length(F.replace(line, F.lit(letter)))
-        counts = F.shiftleft(counts, 8).bitwiseOR(F.least(count, F.lit(255)).cast("long"))
+        counts = F.shiftleft(counts, 4).bitwiseOR(count.bitwiseAND(F.lit(15)).cast("long"))
     return counts
 
 
 def _changed_letters(x: Column, y: Column) -> Column:
-    """The sum of differences between two lines' letter counts."""
-    byte = lambda counts, i: F.shiftrightunsigned(counts, 8 * i).bitwiseAND(F.lit(255))
-    return sum((F.abs(byte(x, i) - byte(y, i)) for i in range(len(LETTERS))), F.lit(0))
+    """The least sum of differences between letter counts that two lines can have."""
+
+    def apart(i: int) -> Column:
+        one, other = (F.shiftrightunsigned(counts, 4 * i).bitwiseAND(F.lit(15)) for counts in (x, y))
+        return F.least(F.abs(one - other), 16 - F.abs(one - other))
+
+    return sum((apart(i) for i in range(len(LETTERS))), F.lit(0))
 
 
 def _places(lines: DataFrame, min_chars: int) -> DataFrame:
