@@ -1,14 +1,16 @@
 """Streaming monitors of the landed feed: unknown SKUs per day and hourly landing counts.
 
 Both keep exact distinct counts, which streaming aggregation does not offer directly, by
-aggregating on (group, sku) in the stream's state store and summing those rows afterwards.
-Each micro-batch writes the rows it updated into its own ``load_batch`` partition (dynamic
-overwrite), so a replayed micro-batch replaces its earlier attempt; counts only grow, so the
-latest value of a (group, sku) row is its maximum over batches.
+counting each micro-batch's rows per (group, sku) and summing those counts afterwards. Each
+micro-batch writes them into its own ``load_batch`` partition (dynamic overwrite), so a replayed
+one replaces its earlier attempt. The streams hold no state and need no watermark: a row counts
+however late it lands.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +40,11 @@ HOURLY_COUNTS = StructType(
 )
 
 
-def _sink(path: str):
+def _sink(path: str, counts: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("load_batch", F.lit(batch_id).cast("bigint"))
+            counts(batch)
+            .withColumn("load_batch", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_batch")
@@ -67,18 +70,18 @@ def start_unknown_sku_monitor(
     checkpoint_path: str,
     max_files_per_trigger: int = 1,
 ):
-    """Running per-(day, sku) counts of rows whose SKU is not catalogued (late rows included).
+    """Per-(day, sku) counts of rows whose SKU is not catalogued (late rows included).
 
-    A stream-static anti join against the products, then a stateful count without watermark:
-    state holds one row per (day, unknown SKU).
+    Each micro-batch is counted first, and then joined against the products.
     """
-    unknown = _stream(spark, landing_path, max_files_per_trigger).join(
-        products.select("sku"), "sku", "left_anti"
-    )
-    counts = unknown.groupBy("date_id", "sku").agg(F.count("*").alias("n"))
+
+    def unknown(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("date_id", "sku").agg(F.count("*").alias("n"))
+        return counts.join(products.select("sku"), "sku", "left_anti").select("date_id", "sku", "n")
+
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_sink(out_path))
+        _stream(spark, landing_path, max_files_per_trigger)
+        .writeStream.foreachBatch(_sink(out_path, unknown))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -88,7 +91,7 @@ def start_unknown_sku_monitor(
 def unknown_sku_totals(spark: SparkSession, out_path: str) -> DataFrame:
     """date_id, n_skipped, n_skus from the monitor's output."""
     table = spark.read.schema(UNKNOWN_COUNTS).parquet(out_path)
-    rows = table.groupBy("date_id", "sku").agg(F.max("n").alias("n"))
+    rows = table.groupBy("date_id", "sku").agg(F.sum("n").alias("n"))
     return rows.groupBy("date_id").agg(
         F.sum("n").cast("bigint").alias("n_skipped"), F.count("*").cast("bigint").alias("n_skus")
     )
@@ -101,22 +104,19 @@ def start_hourly_landing_monitor(
     checkpoint_path: str,
     max_files_per_trigger: int = 1,
     min_lag_days: int = 2,
-    watermark: str = "1 day",
 ):
-    """Per one-hour tumbling window of ``landed_at`` and SKU: rows and late rows.
+    """Per one-hour tumbling window of ``landed_at`` and SKU: rows and late rows."""
+
+    def hourly(rows: DataFrame) -> DataFrame:
+        late = F.datediff(utc_date("landed_at"), F.col("date_id")) >= min_lag_days
+        counts = rows.groupBy(F.window("landed_at", "1 hour").alias("window"), "sku").agg(
+            F.count("*").alias("n"), F.count_if(late).alias("n_late")
+        )
+        return counts.select(F.col("window.start").alias("window_start"), "sku", "n", "n_late")
 
-    Landing time rises with arrival, so a watermark far behind the newest row never drops a
-    row; it only lets the state of closed windows be discarded.
-    """
-    rows = _stream(spark, landing_path, max_files_per_trigger).withWatermark("landed_at", watermark)
-    late = F.datediff(utc_date("landed_at"), F.col("date_id")) >= min_lag_days
-    counts = rows.groupBy(F.window("landed_at", "1 hour"), "sku").agg(
-        F.count("*").alias("n"), F.count_if(late).alias("n_late")
-    )
-    flat = counts.select(F.col("window.start").alias("window_start"), "sku", "n", "n_late")
     return (
-        flat.writeStream.outputMode("update")
-        .foreachBatch(_sink(out_path))
+        _stream(spark, landing_path, max_files_per_trigger)
+        .writeStream.foreachBatch(_sink(out_path, hourly))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -126,7 +126,7 @@ def start_hourly_landing_monitor(
 def hourly_landing_totals(spark: SparkSession, out_path: str) -> DataFrame:
     """window_start, n_rows, n_skus, n_late from the monitor's output."""
     rows = spark.read.schema(HOURLY_COUNTS).parquet(out_path).groupBy("window_start", "sku").agg(
-        F.max("n").alias("n"), F.max("n_late").alias("n_late")
+        F.sum("n").alias("n"), F.sum("n_late").alias("n_late")
     )
     return rows.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
