@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.llm.storage import stored
+from pricemart.llm.storage import smallest_hashes, stored
 from pricemart.llm.words import mixed, shingle_hashes, text_runs, word_hashes
 
 #: What the trees see of a text; shares are of its bytes unless they name something else.
@@ -172,7 +172,7 @@ def quality_scores(
     known = stored(texts.mapInArrow(measure, "id long, held_out boolean, x array<double>"), "text-statistics")
     marks = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("double").alias("y"))
     train = known.where("not held_out").join(marks.where("y is not null"), "id")
-    rows = train.orderBy(F.xxhash64("id"), "id", "y").limit(sample_rows).select("x", "y").toArrow()
+    rows = smallest_hashes(train.select("id", "y", "x"), sample_rows, "id", "y")
     y = rows.column("y").to_numpy()
     if len(y) and y.min() < y.max():
         x = rows.column("x").combine_chunks().flatten().to_numpy().reshape(len(y), -1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +34,19 @@ def small_side(df: DataFrame) -> DataFrame:
     Larger tables stay unmarked, and the join shuffles as usual.
     """
     return F.broadcast(df) if is_small(df) else df
+
+
+def smallest_hashes(df: DataFrame, rows: int, id_col: str, *further: str) -> pa.Table:
+    """The ``rows`` rows with the smallest hashes of their ids; equal ids by ``further`` columns.
+
+    Tasks first keep only hashes under a cutoff that follows from the number of rows, so that
+    all of them together send about twice as many rows as are wanted, however many tasks there
+    are. If repeated ids leave too few under the cutoff, all rows are searched.
+    """
+    total = df.count()
+    place = F.xxhash64(id_col) / F.lit(2.0**64) + 0.5
+    for part in (df.where(place * total <= 2 * rows), df):
+        found = part.orderBy(F.xxhash64(id_col), id_col, *further).limit(rows).toArrow()
+        if len(found) >= min(rows, total):
+            break
+    return found

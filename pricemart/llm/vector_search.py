@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.llm.storage import stored
+from pricemart.llm.storage import smallest_hashes, stored
 
 BRANCHES = 8
 #: Vectors and queries of a leaf are compared in blocks of so many.
@@ -114,10 +114,10 @@ def nearest_by_inner_product(
         & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
         & F.exists(x, lambda v: v != 0)
     )
-    rows = usable.orderBy(F.xxhash64("id"), "id").limit(sample_rows).collect()
-    sizes = [len(r["x"]) for r in rows]
-    width = max(set(sizes), key=sizes.count) if sizes else 0
-    sample = np.array([r["x"] for r in rows if len(r["x"]) == width]).reshape(-1, max(width, 1))
+    found = smallest_hashes(usable, sample_rows, "id").column("x").combine_chunks()
+    sizes = np.diff(found.offsets.to_numpy())
+    width = int(np.bincount(sizes).argmax()) if len(sizes) else 0
+    sample = found.filter(pa.array(sizes == width)).flatten().to_numpy().reshape(-1, max(width, 1))
     tree = KMeansTree(sample, max(50, len(sample) // 150))
     visits = calibrated_visits(tree, sample, nearest, recall)
     shared = vectors.sparkSession.sparkContext.broadcast(tree)

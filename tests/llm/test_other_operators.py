@@ -13,6 +13,7 @@ from pricemart.llm.chat_format import PARTS, chat_digests, format_chats, read_ba
 from pricemart.llm.html_text import Page, PageModel, extract_articles
 from pricemart.llm.packing import pack_documents
 from pricemart.llm.page_layouts import MARK, labelled_pages
+from pricemart.llm.storage import smallest_hashes
 from pricemart.llm.vector_search import nearest_by_inner_product
 
 
@@ -67,6 +68,14 @@ def test_attachments_of_any_kind_leave_texts_whole(spark):
     assert [a["kind"] for a in chat["attachments"]] == ["end", "turn", "body", "<|end|>", None]
 
 
+def test_samples_have_the_smallest_hashes(spark):
+    rows = spark.range(5000).withColumn("y", F.lit(1)).repartition(40)
+    want = [r.id for r in rows.orderBy(F.xxhash64("id")).limit(50).collect()]
+    assert smallest_hashes(rows, 50, "id").column("id").to_pylist() == want
+    alike = rows.withColumn("id", F.lit(9))  # one hash for all rows
+    assert len(smallest_hashes(alike, 50, "id", "y")) == 50 and len(smallest_hashes(rows.limit(0), 50, "id")) == 0
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(1)
     x = random.normal(size=(900, 8))
