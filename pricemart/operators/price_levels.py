@@ -1,95 +1,84 @@
 """Cut each product's regular price series into steady levels.
 
 A level costs the sum of its prices' distances from their median, and each level after the
-first costs the median of the whole series. Dynamic programming finds the cheapest cut exactly.
-A start of the last level is given up once cutting again later is certain to be cheaper, so
-the work grows with the length of the series times the length of a level.
+first costs the median of the whole series. Dynamic programming finds the cheapest cut exactly:
+the median of a level is one of the series' own prices, so it keeps one cost for each of these
+and goes through the series once, from its end. The work grows with the length of the series
+times the number of its different prices, however long the levels are.
 """
 
 from __future__ import annotations
 
-from heapq import heappush, heappushpop
+from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from pricemart.functions.numeric import cents
 
-LEVELS = "sku string, level_no int, start_date date, end_date date, n_facts long, level_cents long"
 
-
-def lower_median(prices: list[int]) -> int:
+def lower_median(prices: Sequence[int]) -> int:
     return sorted(prices)[(len(prices) - 1) // 2]
 
 
-class OpenLevel:
-    """The distances from the median of a level that grows price by price."""
-
-    def __init__(self) -> None:
-        self.low: list[int] = []  # the lower half, negated; it has the median
-        self.high: list[int] = []
-        self.low_sum = self.high_sum = 0
-
-    def add(self, price: int) -> int:
-        """Add a price; returns the sum of all distances."""
-        if len(self.low) == len(self.high):
-            moved = heappushpop(self.high, price)
-            heappush(self.low, -moved)
-            self.high_sum += price - moved
-            self.low_sum += moved
-            return self.high_sum - self.low_sum - self.low[0]
-        moved = -heappushpop(self.low, -price)
-        heappush(self.high, moved)
-        self.low_sum += price - moved
-        self.high_sum += moved
-        return self.high_sum - self.low_sum
-
-
-def level_starts(prices: list[int]) -> tuple[int, ...]:
+def level_starts(prices: Sequence[int]) -> tuple[int, ...]:
     """Where the levels of the cheapest cut start.
 
     Of equally cheap cuts, the one with the fewest levels, then with the earliest starts.
     """
-    step = lower_median(prices)
-    best: list[tuple[int, int, tuple[int, ...]]] = [(-step, 0, ())]
-    open_levels: list[tuple[int, OpenLevel]] = []
-    for end, price in enumerate(prices, 1):
-        open_levels.append((end - 1, OpenLevel()))
-        found = []
-        for start, level in open_levels:
-            cost, levels, starts = best[start]
-            found.append((cost + step + level.add(price), levels + 1, (*starts, start)))
-        best.append(min(found))
-        limit = best[end][0] + step
-        open_levels = [level for level, cut in zip(open_levels, found) if cut[0] <= limit]
-    return best[-1][2]
+    series = np.asarray(prices, np.int64)
+    length, unit = len(series), len(series) + 1
+    centres = np.unique(series)
+    # Costs are in units larger than any number of levels, which is added to them and breaks ties.
+    step = lower_median(prices) * unit + 1
+    # Whether a level around a centre may start at a price, and whether one may end before it.
+    starts = np.empty((length, len(centres)), bool)
+    ends = np.empty((length, len(centres)), bool)
+    cost = np.zeros(len(centres), np.int64)
+    for place in range(length - 1, -1, -1):
+        cost += np.abs(centres - series[place]) * unit
+        least = cost.min()
+        np.equal(cost, least, out=starts[place])
+        np.greater_equal(cost, least + step, out=ends[place])
+        np.minimum(cost, least + step, out=cost)
+    found = [0]
+    while True:
+        later = ends[found[-1] + 1 :, starts[found[-1]]].any(axis=1)
+        if not later.any():
+            return tuple(found)
+        found.append(found[-1] + 1 + int(later.argmax()))
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def _starts(series: pd.Series) -> pd.Series:
+    return series.map(level_starts)
 
 
 def price_levels(facts: DataFrame) -> DataFrame:
     """Each product's price levels, over facts that are not on sale and cost something.
 
-    ``facts`` has one row per ``sku`` and ``date_id``, so a group is as long as the history has
+    ``facts`` has one row per ``sku`` and ``date_id``, so a series is as long as the history has
     days. ``change_pct`` is the change from the level before, null for the first.
     """
-
-    def cut(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("date_id")
-        prices, days = rows["cents"].tolist(), rows["date_id"].tolist()
-        starts = level_starts(prices)
-        ends = [*starts[1:], len(prices)]
-        return pd.DataFrame(
-            [
-                (rows["sku"].iloc[0], number, days[a], days[b - 1], b - a, lower_median(prices[a:b]))
-                for number, (a, b) in enumerate(zip(starts, ends), 1)
-            ],
-            columns=["sku", "level_no", "start_date", "end_date", "n_facts", "level_cents"],
-        )
-
     regular = facts.where(~F.col("on_sale") & (F.col("price") > 0)).select("sku", "date_id", cents("price").alias("cents"))
-    levels = regular.groupBy("sku").applyInPandas(cut, LEVELS)
-    before = levels.select("sku", (F.col("level_no") + 1).alias("level_no"), F.col("level_cents").alias("before"))
-    return levels.join(before, ["sku", "level_no"], "left").select(
+    series = regular.groupBy("sku").agg(F.array_sort(F.collect_list(F.struct("date_id", "cents"))).alias("days"))
+    cut = series.withColumn("starts", _starts(F.col("days.cents")))
+    levels = cut.select("sku", "days", "starts", F.posexplode("starts").alias("place", "start"))
+    after = F.coalesce(F.get("starts", F.col("place") + 1), F.size("days"))
+    levels = levels.select("sku", "place", F.slice("days", F.col("start") + 1, after - F.col("start")).alias("days"))
+    levels = levels.select(
+        "sku",
+        (F.col("place") + 1).alias("level_no"),
+        F.get("days", F.lit(0))["date_id"].alias("start_date"),
+        F.element_at("days", -1)["date_id"].alias("end_date"),
+        F.size("days").cast("long").alias("n_facts"),
+        F.get(F.array_sort("days.cents"), F.expr("(size(days) - 1) div 2").cast("int")).alias("level_cents"),
+    )
+    before = F.lag("level_cents").over(Window.partitionBy("sku").orderBy("level_no"))
+    return levels.withColumn("before", before).select(
         "sku",
         "level_no",
         "start_date",

@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import random
 import tempfile
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -37,6 +38,15 @@ def test_levels_equal_exhaustive_search():
     assert level_starts([100] * 50 + [160] * 50 + [100] * 2 + [160] * 50) == (0, 50)
 
 
+def test_long_steady_series_are_cut_quickly():
+    """The search must not compare every pair of days within a level."""
+    pick = random.Random(13)
+    prices = [1000 + pick.randint(-20, 20) for _ in range(8000)] + [1500] * 10
+    began = time.process_time()
+    assert level_starts(prices) == (0, 8000)
+    assert time.process_time() - began < 5
+
+
 def test_levels_of_regular_prices(spark):
     prices = [("A", d, "10.00" if d < 6 else "30.00", False) for d in range(1, 13)] + [("A", 20, "1.00", True), ("B", 1, "0.00", False)]
     rows = [(sku, dt.date(2024, 4, d), Decimal(p), sale) for sku, d, p, sale in prices]
