@@ -1,15 +1,16 @@
 """Price reviews: suspect prices, real promotion cuts and a matched-product price index.
 
-All take the facts (one row per product and day), so every window here holds at most one row
+All take the facts (one row per product and day), so every window or series holds at most one row
 per day of one product. Medians and comparisons are exact, in integer cents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from pricemart.functions.numeric import HALF_EVEN, cents, round_ratio
 from pricemart.operators.timeseries import promo_episodes
@@ -23,25 +24,51 @@ MAX_SPREADS = 5
 #: Days before a promotion in which the price it has to beat was asked.
 PRIOR_DAYS = 30
 
+_UNUSUAL = ArrayType(
+    StructType()
+    .add("day", IntegerType())
+    .add("cents", LongType())
+    .add("n_history", LongType())
+    .add("level2", LongType())
+    .add("spread4", LongType())
+)
+
 
 def _days_before(days: int, *keys: str) -> WindowSpec:
     """The facts of the same ``keys`` on the ``days`` calendar days before each fact."""
     return Window.partitionBy(*keys).orderBy(F.unix_date("date_id")).rangeBetween(-days, -1)
 
 
-def _given(value: Column, result: Callable[[Column], Column]) -> Column:
-    """``result`` of ``value``, which is computed once, however often ``result`` names it."""
-    return F.get(F.transform(F.array(value), result), F.lit(0))
+def _twice_medians(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Two times the median of the ``counts`` smallest integers of each row, exactly."""
+    ordered, row = np.sort(values, axis=1), np.arange(len(values))
+    return ordered[row, np.maximum(counts - 1, 0) // 2] + ordered[row, counts // 2]
 
 
-def _twice_median(values: Column) -> Column:
-    """Two times the median of an array of integers, exactly; null for an empty one."""
+def unusual_prices(days: np.ndarray, prices: np.ndarray) -> list[tuple[int, int, int, int | None, int | None]]:
+    """Prices at or below zero, or far from those of the 28 days before, in a series by day.
 
-    def middle(ordered: Column) -> Column:
-        n = F.size(ordered)
-        return F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))
-
-    return _given(F.sort_array(values), middle)
+    Each with its day, the number of prices before it, twice their median, and four times the
+    median distance from that.
+    """
+    first, end = np.searchsorted(days, days - LEVEL_DAYS), np.searchsorted(days, days)
+    counts = end - first
+    place = first[:, None] + np.arange(counts.max() + 1)
+    # The last column is beyond every history, so that sorting leaves each row's own values first.
+    beyond, last = place >= end[:, None], np.iinfo(np.int64).max // 4
+    history = prices[np.minimum(place, len(prices) - 1)]
+    level2 = _twice_medians(np.where(beyond, last, history), counts)
+    spread4 = _twice_medians(np.where(beyond, last, np.abs(history * 2 - level2[:, None])), counts)
+    far = np.abs(prices * 2 - level2) * 2 > spread4 * MAX_SPREADS
+    found = np.flatnonzero((prices <= 0) | ((counts >= MIN_HISTORY) & far))
+    columns = (values[found].tolist() for values in (days, prices, counts, level2, spread4))
+    return [(day, price, n, *((level, spread) if n else (None, None))) for day, price, n, level, spread in zip(*columns)]
+
+
+@F.pandas_udf(_UNUSUAL)
+def _unusual(days: pd.Series, prices: pd.Series) -> pd.Series:
+    names = _UNUSUAL.elementType.names
+    return pd.Series([[dict(zip(names, row)) for row in unusual_prices(d.astype(np.int64), p)] for d, p in zip(days, prices)])
 
 
 def suspect_prices(facts: DataFrame) -> DataFrame:
@@ -50,26 +77,16 @@ def suspect_prices(facts: DataFrame) -> DataFrame:
     The level is the median price of the product's facts with the same sale flag in the 28
     days before; the spread is the median distance from it.
     """
-    price = cents("price")
-    history = F.collect_list(price).over(_days_before(LEVEL_DAYS, "product_id", "on_sale"))
-    rows = facts.select("sku", "date_id", "price", "on_sale", price.alias("cents"), history.alias("history"))
-
-    def level_and_spread(level2: Column) -> Column:
-        distances = F.transform("history", lambda p: F.abs(p * 2 - level2))
-        return F.struct(level2.alias("level2"), _twice_median(distances).alias("spread4"))
-
-    rows = rows.withColumn("usual", _given(_twice_median(F.col("history")), level_and_spread))
-    level2, spread4 = F.col("usual.level2"), F.col("usual.spread4")
-    far = F.abs(F.col("cents") * 2 - level2) * 2 > spread4 * MAX_SPREADS
-    n = F.size("history")
-    return rows.where((F.col("cents") <= 0) | ((n >= MIN_HISTORY) & far)).select(
+    fact = F.struct(F.unix_date("date_id").alias("day"), cents("price").alias("cents"))
+    series = facts.groupBy("product_id", "sku", "on_sale").agg(F.array_sort(F.collect_list(fact)).alias("days"))
+    return series.select("sku", "on_sale", F.inline(_unusual("days.day", "days.cents"))).select(
         "sku",
-        "date_id",
-        "price",
+        F.date_from_unix_date("day").alias("date_id"),
+        (F.col("cents").cast("decimal(10,0)") / 100).cast("decimal(10,2)").alias("price"),
         "on_sale",
-        n.cast("bigint").alias("n_history"),
-        (level2 / 200.0).alias("level"),
-        (spread4 / 400.0).alias("spread"),
+        "n_history",
+        (F.col("level2") / 200.0).alias("level"),
+        (F.col("spread4") / 400.0).alias("spread"),
     )
 
 

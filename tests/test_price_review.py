@@ -2,8 +2,10 @@
 
 import datetime as dt
 import math
+import random
 from statistics import median
 
+import numpy as np
 import pytest
 
 from pricemart import jobs
@@ -31,6 +33,20 @@ def test_suspect_prices_by_hand(spark):
     ]
 
 
+def test_unusual_prices_of_a_long_series_with_gaps():
+    pick = random.Random(14)
+    days = np.array(sorted(pick.sample(range(9000), 6000)))
+    prices = np.array([pick.choice([0, 900, 1000, 1010, 1020, 5000]) for _ in days])
+    expected = []
+    for i, (day, price) in enumerate(zip(days.tolist(), prices.tolist())):
+        past = [p for d, p in zip(days[max(0, i - 28) : i].tolist(), prices[max(0, i - 28) : i].tolist()) if day - d <= 28]
+        level = median(past) if past else None
+        spread = median([abs(p - level) for p in past]) if past else None
+        if price <= 0 or (len(past) >= 7 and abs(price - level) > 5 * spread):
+            expected.append((day, price, len(past), level * 2 if past else None, spread * 4 if past else None))
+    assert price_review.unusual_prices(days, prices) == expected
+
+
 def test_suspect_prices_brute_force(spark, sf0001):
     facts = jobs.snapshot_backfill(spark, sf0001).collect()
     series = {}
