@@ -1,12 +1,13 @@
 """Property tests of the day load against a direct Python statement of the rules."""
 
 import datetime as dt
+import itertools
 from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricemart.operators.facts import load_days
+from pricemart.operators.facts import load_days, observation_digest
 from pricemart.operators.star import StarModel
 from tests import fixtures
 
@@ -84,3 +85,12 @@ def test_prices_keep_their_cents(spark):
     rows = [(1, "KET1", "2024-03-29", "-0.05", True, True)]
     model = StarModel(fixtures.catalog_lines(spark), fixtures.observations(spark, rows))
     assert model.facts.first().price == Decimal("-0.05")
+
+
+def test_digest_keeps_every_price_and_flag(spark):
+    prices = [None, Decimal("0.00"), Decimal("-0.01"), Decimal("112.43"), Decimal("99999999.99"), Decimal("-99999999.99")]
+    flags = [None, True, False]
+    states = itertools.product(prices, flags, flags)
+    rows = [(seq, f"S{seq}", dt.date(2026, 1, 1), *state) for seq, state in enumerate(states)]
+    obs = spark.createDataFrame(rows, "seq long, sku string, date_id date, price decimal(10,2), in_stock boolean, on_sale boolean")
+    assert sorted(map(tuple, observation_digest(obs).select(*obs.columns).collect()), key=lambda row: row[0]) == rows
