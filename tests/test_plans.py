@@ -70,3 +70,25 @@ def test_day_load_prunes_existing_facts_to_its_days(spark, sf0001):
     some_rows = obs.where(F.col("seq") > 177000000000000000)
     text = plan(load_days(some_rows, wh.table("dim_product"), wh.table("fact_price_history")).metrics)
     assert "dynamicpruningexpression(date_id" in text
+
+
+def test_a_load_aggregates_the_feed_once(spark, sf0001):
+    from pricemart.operators.facts import load_days, snapshot_observations
+    from pricemart.operators.star import StarModel
+    from pricemart.sources import feeds
+
+    obs = snapshot_observations(feeds.price_snapshots(spark, sf0001))
+    load = load_days(obs, StarModel.from_feeds(spark, sf0001).product_attributes(), materialise_digest=True)
+    assert "price_snapshots" not in plan(load.facts) + plan(load.metrics)
+
+
+def test_stored_reports_join_products_after_grouping(spark):
+    from pricemart.operators import reports
+    from pricemart.operators.star import StarModel, StoredStar
+    from tests import fixtures
+
+    model = StarModel(fixtures.catalog_lines(spark), fixtures.observations(spark)).materialise_facts()
+    stored = StoredStar(model.products, model.brands, model.categories, model.facts.drop("sku"))
+    assert "Join" not in plan(reports.price_trend(stored))
+    for report in (reports.price_wide, reports.price_volatility, reports.promo_intensity, reports.stockout_by_brand):
+        assert sorted(report(stored).collect()) == sorted(report(model).collect())
