@@ -82,6 +82,18 @@ def test_a_load_aggregates_the_feed_once(spark, sf0001):
     assert "price_snapshots" not in plan(load.facts) + plan(load.metrics)
 
 
+def test_monthly_loads_read_only_their_month(spark, sf0001, monkeypatch):
+    from pricemart.plans.warehouse import Warehouse
+
+    wh = jobs._warehouse(spark, sf0001, "monthly-plans")
+    plans = []
+    monkeypatch.setattr(Warehouse, "load_observations", lambda self, rows: plans.append(plan(rows)))
+    months = [month for month, _ in jobs._monthly_loads(spark, sf0001, wh)]
+    assert len(months) > 1
+    for month, text in zip(months, plans):
+        assert re.search(rf"PartitionFilters: \[[^\n]*\(month#\d+ = {month}\)", text)
+
+
 def test_stored_reports_join_products_after_grouping(spark):
     from pricemart.operators import reports
     from pricemart.operators.star import StarModel, StoredStar
