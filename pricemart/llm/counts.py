@@ -14,10 +14,11 @@ from pricemart.llm.storage import stored
 FAN_IN = 16
 
 
-def summed(texts: DataFrame, count: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
+def summed_table(texts: DataFrame, count: Callable[[pa.Array], np.ndarray], size: int) -> DataFrame:
     """Sum ``count`` (an array of ``size`` integers) over all batches of a text column.
 
-    Tasks return one array each. These are summed in rounds, and the driver gets the last.
+    Tasks return one array each. These are summed in rounds, and the last one stays in a
+    stored table: a single row with the bytes of all sums, or none for a table without tasks.
     """
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,5 +39,10 @@ def summed(texts: DataFrame, count: Callable[[pa.Array], np.ndarray], size: int)
     while n > 1:
         n = -(-n // FAN_IN)
         parts = stored(parts.repartition(n).mapInArrow(again, "counts binary"), "counts")
-    row = parts.first()
+    return parts
+
+
+def summed(texts: DataFrame, count: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
+    """The sums of ``summed_table`` as an array on the driver."""
+    row = summed_table(texts, count, size).first()
     return np.frombuffer(row[0], np.int64) if row else np.zeros(size, np.int64)

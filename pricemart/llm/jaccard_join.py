@@ -21,6 +21,7 @@ The similarity of every remaining pair is counted on the whole sets, so links ar
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemart.llm.components import connected_components
-from pricemart.llm.counts import summed
+from pricemart.llm.counts import summed_table
 from pricemart.llm.storage import small_side, stored
 from pricemart.llm.words import mixed, rows_of_longs, shingle_hashes, text_runs, word_hashes
 
@@ -41,17 +42,27 @@ COMMON = 4
 
 
 def word_levels(texts: DataFrame) -> np.ndarray:
-    """How common each word is in all texts: 3 steps for each doubling, by hashed word."""
+    """How common each word is in all texts: 3 steps for each doubling, by hashed word.
+
+    A task turns the counts into levels, so that the driver gets a byte for each cell.
+    """
 
     def count(column: pa.Array) -> np.ndarray:
         cells = np.zeros(CELLS, np.int64)
         for _, data, bounds in text_runs(column):
             words, _ = word_hashes(data, bounds)
-            cells += np.bincount((words % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+            np.add.at(cells, (words % np.uint64(CELLS)).astype(np.int64), 1)
         return cells
 
-    total = summed(texts, count, CELLS)
-    return np.minimum(3 * np.log2(total + 1.0), 127).astype(np.uint8)
+    def level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.column(0):
+                total = np.frombuffer(row.as_buffer(), np.int64)
+                levels = np.minimum(3 * np.log2(total + 1.0), 127).astype(np.uint8)
+                yield pa.record_batch([pa.array([levels.tobytes()], pa.binary())], ["levels"])
+
+    row = summed_table(texts, count, CELLS).mapInArrow(level, "levels binary").first()
+    return np.frombuffer(row[0], np.uint8) if row else np.zeros(CELLS, np.uint8)
 
 
 def _ordered_sets(column: pa.Array, levels: np.ndarray, k: int) -> Iterator[np.ndarray]:
@@ -113,7 +124,7 @@ def jaccard_groups(
                 sizes.append(n)
                 sums.append(int(mixed(keys).sum(dtype=np.uint64).astype(np.int64)))
                 folds.append(int(np.bitwise_xor.reduce(mixed(keys + np.uint64(1))).astype(np.int64)) if n else 0)
-                nearest.append(keys[:reach])
+                nearest.append(keys[:reach].copy())  # A view would keep every whole set of the batch.
             yield pa.record_batch(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(folds, pa.int64()), rows_of_longs(nearest)],
                 ["id", "n", "sum", "fold", "pivots"],
@@ -162,10 +173,8 @@ def jaccard_groups(
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = list(_ordered_sets(batch.column(1), levels.value, shingle_words))
-            for i in range(0, len(keys), 500):
-                part = keys[i : i + 500]
-                yield pa.record_batch([batch.column(0).slice(i, len(part)), rows_of_longs(part)], ["id", "shingles"])
+            for i, part in enumerate(batched(_ordered_sets(batch.column(1), levels.value, shingle_words), 500)):
+                yield pa.record_batch([batch.column(0).slice(500 * i, len(part)), rows_of_longs(list(part))], ["id", "shingles"])
 
     def sets_of(ids: DataFrame) -> DataFrame:
         """The whole shingle sets of some texts."""

@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are taken together until they hold so many bytes; a longer text stands alone.
-RUN_BYTES = 1 << 20
+#: Hashing takes about 30 times as much memory for a moment, in every task.
+RUN_BYTES = 1 << 18
 
 _RANDOM = np.random.Generator(np.random.PCG64(20_240_607))
 

@@ -3,13 +3,15 @@
 import hashlib
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import in_known_language
-from pricemart.llm import line_dedup
+from pricemart.llm import jaccard_join, line_dedup
 from pricemart.llm.fingerprint import fingerprint_edits
 from pricemart.llm.jaccard_join import jaccard_groups
 from pricemart.llm.language_id import LanguageField, identify_languages, learn_languages
@@ -57,6 +59,17 @@ def test_jaccard_groups_equal_brute_force(spark, k, percent):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_shingle_sets_take_little_memory_at_a_time():
+    column = pa.array([" ".join(f"w{i}x{j}" for j in range(300)) for i in range(1500)])
+    levels = np.zeros(jaccard_join.CELLS, np.uint8)
+    tracemalloc.start()
+    sizes = [len(keys) for keys in jaccard_join._ordered_sets(column, levels, 5)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [296] * 1500
+    assert peak < 20e6
+
+
 def test_jaccard_links_beside_a_group_that_quotes_both(spark):
     some = lambda name, n: [f"{name}{i}" for i in range(n)]
     quoted, plain, other = some("quoted", 7), some("plain", 93), some("other", 293)
