@@ -35,6 +35,8 @@ from pricemart.llm.words import mixed, rows_of_longs, shingle_hashes, text_runs,
 
 #: Words are counted in so many cells, whatever the size of the corpus.
 CELLS = 1 << 20
+#: Bytes of text to hash at a time, which takes about 30 times as much memory for a moment.
+RUN_BYTES = 1 << 18
 #: Rows of the table that tells most pivots of a single text, 64 bits each.
 BIT_ROWS = 1 << 20
 #: Pairs must share so many near pivots, or all that a very short text has to share.
@@ -49,7 +51,7 @@ def word_levels(texts: DataFrame) -> np.ndarray:
 
     def count(column: pa.Array) -> np.ndarray:
         cells = np.zeros(CELLS, np.int64)
-        for _, data, bounds in text_runs(column):
+        for _, data, bounds in text_runs(column, RUN_BYTES):
             words, _ = word_hashes(data, bounds)
             np.add.at(cells, (words % np.uint64(CELLS)).astype(np.int64), 1)
         return cells
@@ -67,7 +69,7 @@ def word_levels(texts: DataFrame) -> np.ndarray:
 
 def _ordered_sets(column: pa.Array, levels: np.ndarray, k: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, rarest first; the level stands in the top byte."""
-    for _, data, bounds in text_runs(column):
+    for _, data, bounds in text_runs(column, RUN_BYTES):
         words, ends = word_hashes(data, bounds)
         level = levels[words % np.uint64(CELLS)].astype(np.uint64)
         for a, b in zip(ends[:-1], ends[1:]):

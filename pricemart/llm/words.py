@@ -13,8 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are taken together until they hold so many bytes; a longer text stands alone.
-#: Hashing takes about 30 times as much memory for a moment, in every task.
-RUN_BYTES = 1 << 18
+RUN_BYTES = 1 << 20
 
 _RANDOM = np.random.Generator(np.random.PCG64(20_240_607))
 
@@ -46,7 +45,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def text_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs: (index of the first text, bytes, text bounds).
 
     ``bounds`` has one entry more than the run has texts. Null texts count as empty.
@@ -60,7 +59,7 @@ def text_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < n:
-        last = int(np.searchsorted(ends, ends[first] + RUN_BYTES, side="right")) - 1
+        last = int(np.searchsorted(ends, ends[first] + run_bytes, side="right")) - 1
         last = min(max(last, first + 1), n)
         yield first, data[ends[first] : ends[last]], ends[first : last + 1] - ends[first]
         first = last
