@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: Examples among which a task chooses at a time.
 POOL = 512
-#: Distinct words whose ids a Python worker remembers at a time (about 100 MB).
-MEMORY = 600_000
+#: Distinct words after which a Python worker begins to forget those that no longer occur (about 60 MB in all).
+MEMORY = 120_000
 
 #: Where a letter meets other marks, the tokenizer begins a new word, but for apostrophes.
 _SEAM = re.compile(r"[!#$%&*,.:;?](?<=[a-zß-öø-ÿ].)")
@@ -42,16 +42,19 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > MEMORY:
-            known.clear()
         # Python's lower() looks at the letters around a capital sigma, tokenizers don't, and
         # what looks like a special token must stay as it is.
         plain = [text if "\u03a3" in text or "<|" in text else _SEAM.sub(r" \g<0>", text.lower()) for text in texts]
         split = [text.replace("\n", " ").split(" ") for text in plain]
-        new = list({word for words in split for word in words if word not in known})
+        if len(self.known) > MEMORY:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = set().union(*split).difference(known)
+        known.update({word: older[word] for word in new if word in older})
+        new = list(new.difference(known))
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             for word, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):

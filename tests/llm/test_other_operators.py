@@ -1,5 +1,6 @@
 """Pages, chats, vectors and packing, on inputs made up for the tests."""
 
+import itertools
 import os
 import random
 import zlib
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricemart.llm.chat_format import PARTS, chat_digests, format_chats, read_back
 from pricemart.llm.html_text import Page, PageModel, extract_articles
-from pricemart.llm.packing import pack_documents
+from pricemart.llm.packing import WordEncoder, pack_documents
 from pricemart.llm.page_layouts import MARK, labelled_pages
 from pricemart.llm.storage import smallest_hashes
 from pricemart.llm.vector_search import nearest_by_inner_product
@@ -132,3 +133,15 @@ def test_packing_loses_no_token(spark, tokenizer_json, limits):
             total += r["length"]
         assert total <= limits.get("max_loss_tokens", 64) and len(pieces) <= limits.get("max_segments", 64)
     assert pack_documents(docs.limit(0), tokenizer_json).count() == 0
+
+
+def test_word_encoder_forgets_words_that_no_longer_occur(tokenizer_json):
+    encoder, letters = WordEncoder(tokenizer_json), "abcdefghijklmnopqrstuvwxyz"
+    often = encoder.encode(["naïve words, it's"])
+    words = ["".join(four) for four in itertools.product(letters, repeat=4)]
+    for first in range(0, len(words), 20_000):
+        assert encoder.encode(["naïve words, it's"]) == often
+        encoder.encode([" ".join(words[first : first + 20_000])])
+    assert len(encoder.known) < 150_000 and len(encoder.older) < 150_000
+    assert "naïve" in encoder.known or "naïve" in encoder.older
+    assert encoder.encode([words[0]]) == [np.array(encoder.tokenizer.encode(words[0], add_special_tokens=False).ids, "<u4").tobytes()]
